@@ -50,18 +50,16 @@ def build_session(master: str | None = None, app_name: str = "parcelspark",
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the cluster's shared checkpoint folder.
 
-    The folder is read from the session. It is set here only when it is unset
-    and the master is local.
+    The folder is read from the session: the configured ``spark.checkpoint.dir``
+    itself (so saved models and stream checkpoints outlive one application),
+    else the context's checkpoint folder. A fresh one is set only when neither
+    exists and the master is local.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir()
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        conf_dir = sc.getConf().get("spark.checkpoint.dir", None)
-        if conf_dir:
-            sc.setCheckpointDir(conf_dir)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="parcelspark-"))
-        else:
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="parcelspark-"))
         base = sc.getCheckpointDir()
     return "/".join([base.rstrip("/"), "parcelspark", *parts])
