@@ -124,3 +124,31 @@ def facility_coverage(shipments: DataFrame, facilities: DataFrame, far_km: float
     g = g.where((F.col("_g") == 1) | F.col("fc_id").isNotNull())
     return g.select(F.when(F.col("_g") == 0, F.col("fc_id")).alias("fc_id"), "orders", "avg_km", "beyond_500",
                     (F.col("avg_km") > poor_km).alias("poorly_covered"))
+
+
+def bucket_starts(start: Column, end: Column, unit: str = "day") -> Column:
+    """Every ``unit`` bucket (as its first instant) that the closed interval [start, end] overlaps."""
+    return F.sequence(F.date_trunc(unit, start), F.date_trunc(unit, end), F.expr(f"INTERVAL 1 {unit.upper()}"))
+
+
+def interval_max(points: DataFrame, intervals: DataFrame, point_key: Column, point_ts: str, interval_key: Column,
+                 start: Column, end: Column, value: Column, out: str, unit: str = "day") -> DataFrame:
+    """For each point row: the largest ``value`` among intervals with an equal key that contain the point's
+    time (start <= ts <= end), as column ``out`` (null when none contains it).
+
+    A bucketed range join: intervals are copied into each time bucket they
+    overlap and joined to points on (key, bucket), so each point meets only the
+    intervals of its own bucket, and only containing intervals produce rows.
+    The maximum is then a partial aggregate per point. Intervals with a null
+    bound, or that end before they start, never match.
+    """
+    iv = (intervals.select(interval_key.alias("_ik"), start.alias("_is"), end.alias("_ie"), value.alias("_iv"))
+          .where(F.col("_ik").isNotNull() & F.col("_is").isNotNull() & F.col("_ie").isNotNull()
+                 & (F.col("_ie") >= F.col("_is")))
+          .withColumn("_ib", F.explode(bucket_starts(F.col("_is"), F.col("_ie"), unit))))
+    pts = points.withColumn("_pk", point_key).withColumn("_pb", F.date_trunc(unit, F.col(point_ts)))
+    cols = [c for c in points.columns]
+    cond = ((F.col("_pk") == F.col("_ik")) & (F.col("_pb") == F.col("_ib"))
+            & (F.col("_is") <= F.col(point_ts)) & (F.col("_ie") >= F.col(point_ts)))
+    j = pts.join(iv, cond, "left")
+    return j.groupBy(*cols).agg(F.max("_iv").alias(out))
