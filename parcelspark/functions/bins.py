@@ -40,7 +40,7 @@ def bin_bounds(df: DataFrame, value: str, max_bins: int = 15, by: list[str] | No
     """
     by = by or []
     agg = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
-        F.min(value).alias("lo"), F.max(value).alias("hi"))
+        F.min(value).alias("lo"), F.max(value).alias("hi")).where(F.col("lo").isNotNull())
     agg = agg.withColumn("step", nice_step(F.col("lo"), F.col("hi"), max_bins))
     agg = agg.withColumn("start", (F.floor(_dec(F.col("lo")) / F.col("step")) * F.col("step")).cast(DEC))
     agg = agg.withColumn(
