@@ -52,7 +52,14 @@ def read_optional_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write a table as Parquet, replacing what an earlier run stored at the same path."""
+    """Write a table as Parquet, replacing what an earlier run stored at the same path.
+
+    A partitioned table is first rebalanced on its partition columns; adaptive
+    execution splits a large partition value over several tasks and merges
+    small ones, so each folder gets a few well-sized files.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
