@@ -73,13 +73,19 @@ def read_keyed_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_route_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """JSON Lines route records (or one JSON document with ``multi_line``) as (route_id, body) rows.
+    """Route records as (route_id, body) rows: JSON Lines, or with ``multi_line`` whole files that each
+    hold one record or an array of records.
 
-    The id is ``route_id``, else ``RouteID``; records without either are kept with a null id.
+    The id is ``route_id``, else ``RouteID``; records without either keep a null id, so an ingest report
+    can count them as failed. Lines that are not JSON objects are dropped.
     """
-    raw = spark.read.option("multiLine", multi_line).text(path) if not multi_line else \
-        spark.read.option("wholetext", True).text(path)
-    m = F.from_json(F.col("value"), "map<string,string>")
-    recs = raw.select(F.col("value").alias("body"), m.alias("m")).where(F.col("m").isNotNull())
+    if multi_line:
+        text = spark.read.option("wholetext", True).text(path)
+        items = F.coalesce(F.from_json(F.col("value"), "array<string>"), F.array(F.col("value")))
+        records = text.select(F.explode(items).alias("body"))
+    else:
+        records = spark.read.text(path).select(F.col("value").alias("body"))
+    m = F.from_json(F.col("body"), "map<string,string>")
+    recs = records.select("body", m.alias("m")).where(F.col("m").isNotNull())
     rid = F.coalesce(F.element_at("m", F.lit("route_id")), F.element_at("m", F.lit("RouteID")))
     return recs.select(rid.alias("route_id"), "body")

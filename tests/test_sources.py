@@ -69,3 +69,14 @@ def test_publish_replaces_tables(spark, tmp_path):
     back = spark.read.jdbc(url, "T1", properties=props)
     types = {k.lower(): v for k, v in back.dtypes}
     assert types["predicted_delivery_status_class"] == "int" and types["predicted_delay_probability"] == "double"
+
+
+def test_route_records_lines_and_documents(spark, tmp_path):
+    lines = tmp_path / "lines.jsonl"
+    lines.write_text('{"route_id": "R1", "city": "X"}\n{"RouteID": "R2"}\nnot json\n{"city": "Y"}\n')
+    rows = sorted((r.route_id or "", r.body) for r in files.read_route_records(spark, str(lines)).collect())
+    assert [r[0] for r in rows] == ["", "R1", "R2"]
+    doc = tmp_path / "doc.json"
+    doc.write_text('[{"route_id": "R3"}, {"RouteID": "R4", "city": "Z"}]')
+    ids = sorted(r.route_id for r in files.read_route_records(spark, str(doc), multi_line=True).collect())
+    assert ids == ["R3", "R4"]
