@@ -1,4 +1,4 @@
-"""Defaults shared by the jobs: thresholds, word lists and reference instants.
+"""Defaults shared by the jobs: thresholds, word lists and fixed instants.
 
 Every operator takes its constants as parameters; the values here are the
 defaults a caller gets when it passes nothing.

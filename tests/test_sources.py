@@ -10,6 +10,7 @@ from parcelspark.sources.tables import MissingColumnsError, conform
 
 
 def test_typed_csv_quotes_and_bad_values(spark, tmp_path):
+    # Rows made up for the test: a quoted comma, doubled quotes, an impossible date and a bad number.
     p = tmp_path / "orders.csv"
     p.write_text('order_id,order_date,delivery_cost,note\n'
                  '"A,1",2024-01-05,4.5,"he said ""hi"""\n'
@@ -36,6 +37,7 @@ def test_conform_names_missing_columns(spark):
 
 
 def test_keyed_json_documents(spark, tmp_path):
+    # Documents made up for the test, one of them deliberately truncated and one empty.
     d = tmp_path / "docs"
     d.mkdir()
     (d / "a.json").write_text('{"R1": {"city": "X", "stops": {"A": 1}}, "R2": {"city": "Y"}}')
