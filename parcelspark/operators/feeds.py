@@ -228,3 +228,13 @@ def external_alerts(alerts: DataFrame, news: DataFrame, traffic: DataFrame, as_o
     tr_items = _shape(tr_top, {"rule": F.lit("traffic_item"), "level": F.lit("info"), "item_id": F.col("lane_id"),
                                "subject": F.col("origin_city"), "detail": F.col("destination_city")})
     return (weather.unionByName(news_head).unionByName(news_items).unionByName(tr_head).unionByName(tr_items))
+
+
+def annotate_traffic(traffic: DataFrame) -> DataFrame:
+    """Severity 4 for a lane with an incident, else 1; the lane's city is its origin; a readable description."""
+    inc = F.coalesce(F.col("incident_present") == 1, F.lit(False))
+    desc = F.format_string("%s from %s to %s, %.2f km", F.when(inc, "Incident").otherwise("Normal traffic"),
+                           F.coalesce("origin_city", F.lit("?")), F.coalesce("destination_city", F.lit("?")),
+                           F.coalesce("distance_km", F.lit(0.0)))
+    return (traffic.withColumn("severity", F.when(inc, 4).otherwise(1))
+            .withColumn("city", F.col("origin_city")).withColumn("description", desc))

@@ -185,3 +185,15 @@ def test_mentioned_city_prefers_smallest_order(spark):
     assert sorted(got) == [("1", "Oakmere")]
     allrows = ship.filter_mentioned_city(df, "no city here").collect()
     assert len(allrows) == 3 and all(r.matched_city is None for r in allrows)
+
+
+def test_traffic_annotation_and_route_city(spark):
+    lanes = spark.createDataFrame([(1, "A", "B", 100, 12.345, 1, "x"), (2, "C", None, None, None, 0, "x")],
+                                  schemas.struct(schemas.TRAFFIC_LANES))
+    got = {r.lane_id: r for r in feeds.annotate_traffic(lanes).collect()}
+    assert (got[1].severity, got[1].city) == (4, "A") and got[1].description == "Incident from A to B, 12.35 km"
+    assert (got[2].severity, got[2].city) == (1, "C")
+    stops = spark.createDataFrame([("R1", "s1"), ("R2", "s2"), ("R3", "s3")], "route_id string, stop_id string")
+    meta = spark.createDataFrame([("R1", "X"), ("R1", "W"), ("R2", "Y")], "route_id string, city string")
+    out = {r.stop_id: r.city for r in routes.attach_route_city(stops, meta).collect()}
+    assert out == {"s1": "W", "s2": "Y", "s3": None}
