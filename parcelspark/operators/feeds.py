@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.columns import contains_any, haversine_km, lookup, r2
+from parcelspark.operators.enrich import bounded_broadcast
 from parcelspark.settings import ALERT_SEVERITY, DEFAULT_AS_OF, DISRUPTION_KEYWORDS, MODEL_SEVERITY
 
 WEATHER_BODY = "struct<alerts: array<map<string,string>>>"
@@ -106,9 +107,10 @@ def route_delay_factors(quotes: DataFrame, facilities: DataFrame | None = None,
     'optimal' when none applies and 'no_data' for a failed quote."""
     q = quotes
     if detour_rule:
-        fac = F.broadcast(facilities.select(F.col("fc_id"), F.col("lat").alias("_flat"), F.col("lon").alias("_flon")))
-        cit = F.broadcast(cities.select(F.col("city").alias("destination_city"), F.col("lat").alias("_clat"),
-                                        F.col("lon").alias("_clon")))
+        fac = bounded_broadcast(facilities.select(F.col("fc_id"), F.col("lat").alias("_flat"),
+                                                  F.col("lon").alias("_flon")))
+        cit = bounded_broadcast(cities.select(F.col("city").alias("destination_city"), F.col("lat").alias("_clat"),
+                                              F.col("lon").alias("_clon")))
         q = q.join(fac, "fc_id", "left").join(cit, "destination_city", "left")
     km, hrs = F.col("distance_km"), F.col("estimated_hours")
     speed = F.when(hrs == 0, F.lit(0.0)).otherwise(km / hrs)
@@ -176,12 +178,12 @@ def newest_per_group(df: DataFrame, group: Column, k: int, order: list) -> DataF
 
 def city_alert_context(cities: DataFrame, alerts: DataFrame, news: DataFrame, k: int = 2) -> DataFrame:
     """For each served city: all its weather alerts and its k newest news items, with no time filter."""
-    cty = F.broadcast(cities.select(F.col("city").alias("_c")).distinct())
+    cty = bounded_broadcast(cities.select(F.col("city").alias("_c")).distinct())
     w = alerts.join(cty, alerts["city"] == cty["_c"], "inner").select(
         F.col("_c").alias("city"), F.lit("weather").alias("kind"), F.col("alert_id").alias("item_id"),
         F.col("event").alias("text"), F.col("start_ts").alias("at"))
     lc = cities.select(F.col("city").alias("_c"), F.lower("city").alias("_lc"))
-    n = news.withColumn("_lc", F.lower("city")).join(F.broadcast(lc), "_lc", "inner")
+    n = news.withColumn("_lc", F.lower("city")).join(bounded_broadcast(lc), "_lc", "inner")
     n = newest_per_group(n, F.col("_c"), k, [F.col("published_at").desc_nulls_last(), F.col("news_id")])
     n = n.select(F.col("_c").alias("city"), F.lit("news").alias("kind"), F.col("news_id").alias("item_id"),
                  F.col("title").alias("text"), F.col("published_at").alias("at"))
