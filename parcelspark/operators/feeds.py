@@ -56,6 +56,17 @@ def normalize_weather(payloads: DataFrame) -> DataFrame:
         F.timestamp_seconds(_num(start)).alias("start_ts"), F.timestamp_seconds(_num(end)).alias("end_ts"))
 
 
+def landing_counts(payloads: DataFrame, schema: str, field: str) -> DataFrame:
+    """One row: payloads seen, payloads whose body is a JSON object, and unparseable payloads, plus how many
+    carried a non-empty ``field`` array."""
+    parsed = F.from_json("body", "map<string,string>")
+    items = F.from_json("body", schema)[field]
+    return payloads.agg(F.count(F.lit(1)).alias("payloads"),
+                        F.count_if(parsed.isNotNull()).alias("parsed"),
+                        F.count_if(parsed.isNull()).alias("unparseable"),
+                        F.count_if(F.coalesce(F.size(items) > 0, F.lit(False))).alias("with_items"))
+
+
 def normalize_news(payloads: DataFrame) -> DataFrame:
     """One row per article of each news payload; the feed carries no score, so every article scores 1."""
     parsed = payloads.select("payload_id", "origin", F.from_json("body", NEWS_BODY)["articles"].alias("arts"))

@@ -40,9 +40,12 @@ def clean_purchase_history(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def enrich_shipment_zips(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Shipments with destination city and state replaced by the zip-code lookup, stored."""
+    """Shipments with destination city and state replaced by the zip-code lookup, stored, with the
+    unmapped-order audit stored beside it."""
     s = read_table(spark, root, "shipments")
-    df = enrich.enrich_zip(s, read_table(spark, root, "zip_codes"))
+    zips = read_table(spark, root, "zip_codes")
+    write_table(enrich.unmapped_zip_audit(s, zips), _out(spark, out_dir, "shipments_by_zip_audit"))
+    df = enrich.enrich_zip(s, zips)
     path = write_table(df, _out(spark, out_dir, "shipments_by_zip"))
     return spark.read.parquet(path).select(*s.columns)
 

@@ -197,3 +197,16 @@ def test_traffic_annotation_and_route_city(spark):
     meta = spark.createDataFrame([("R1", "X"), ("R1", "W"), ("R2", "Y")], "route_id string, city string")
     out = {r.stop_id: r.city for r in routes.attach_route_city(stops, meta).collect()}
     assert out == {"s1": "W", "s2": "Y", "s3": None}
+
+
+def test_weather_landing_counts(spark):
+    # Payload bodies made up for the test: one error page, one empty alert list, one alert.
+    p = spark.createDataFrame([
+        (1, "weather", "A", None, "CA", dt.datetime(2024, 1, 1), "<html>502</html>"),
+        (2, "weather", "A", None, "CA", dt.datetime(2024, 1, 1), '{"alerts": []}'),
+        (3, "weather", "A", None, "CA", dt.datetime(2024, 1, 1), '{"alerts": [{"event": "Wind", "start": 10}]}'),
+    ], schemas.struct(schemas.FEED_PAYLOADS))
+    c = feeds.landing_counts(p, feeds.WEATHER_BODY, "alerts").first()
+    assert (c.payloads, c.parsed, c.unparseable, c.with_items) == (3, 2, 1, 1)
+    rows = feeds.normalize_weather(p).collect()
+    assert len(rows) == 1 and rows[0].severity == "N/A" and rows[0].end_ts == dt.datetime(1970, 1, 1)
