@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.llm import byte_bpe, exact_duplicates, mixing, near_duplicates, quality, queries
-from parcelspark.llm.tables import store
+from parcelspark.llm.tables import restrict, store
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -24,13 +24,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each text, the one with the largest id."""
     copies = exact_duplicates.duplicates(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return restrict(docs, copies, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles, the one with the smallest id."""
     copies = near_duplicates.jaccard_components(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return restrict(docs, copies, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

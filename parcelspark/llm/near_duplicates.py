@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelspark.llm.components import components
-from parcelspark.llm.tables import pieces, store, texts
+from parcelspark.llm.tables import pieces, restrict, store, texts
 from parcelspark.llm.words import shingles
 
 # The most frequent shingles that are put last, in the order of their counts. All
@@ -114,8 +114,8 @@ def _full_sets(rows: DataFrame, words: int) -> DataFrame:
 
 def _verify(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """(a, b, shared, total, linked) for pairs (a, b) of documents, from their whole texts."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    found = store(_full_sets(rows.join(ids, "id", "left_semi"), words), "sets")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id")))
+    found = store(_full_sets(restrict(rows, ids), words), "sets")
     one = found.select(F.col("id").alias("a"), F.col("found").alias("set_a"))
     two = found.select(F.col("id").alias("b"), F.col("found").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
@@ -132,6 +132,21 @@ def _possible(percent: int, x: str, y: str) -> F.Column:
     return (100 + percent) * most >= percent * (F.col(f"{x}.n") + F.col(f"{y}.n"))
 
 
+def _promising(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of groups whose prefixes share enough for their whole sets to overlap enough.
+
+    Beyond the prefix that ends first in the shingles' order, the sets can share
+    no more than the rest of that set.
+    """
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id")))
+    found = restrict(heads, ids).select("id", F.struct("n", "prefix").alias("x"))
+    one, two = found.toDF("a", "x"), found.toDF("b", "y")
+    rest = F.greatest(F.col("x.n") - F.size("x.prefix"), F.col("y.n") - F.size("y.prefix"))
+    most = F.size(F.array_intersect("x.prefix", "y.prefix")) + rest
+    return (pairs.join(one, "a").join(two, "b")
+            .where((100 + percent) * most >= percent * (F.col("x.n") + F.col("y.n"))).select("a", "b"))
+
+
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        words: int = 5, percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id) for every document.
@@ -146,29 +161,28 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = _shingle_sets(rows, words, percent)
-    classes = sets.where("n > 0 and id is not null").groupBy("n", "signature").agg(F.min("id").alias("class"))
-    heads = store(
-        sets.alias("s").join(classes.alias("c"), [F.col("s.id") == F.col("c.class"),
-                                                  F.col("s.signature") == F.col("c.signature")])
-        .select("s.id", "s.n", "prefix").dropDuplicates(["id", "n", "prefix"])
-        .withColumn("key", F.xxhash64("prefix")), "heads")
-    members = (heads.join(heads.groupBy("n", "key").agg(F.min("id").alias("group")), ["n", "key"])
-               .select("group", "id"))
-    entries = (heads.join(members.select("group").distinct(), F.col("id") == F.col("group"), "left_semi")
-               .select("id", "n", F.posexplode("prefix").alias("at", "shingle")))
+    narrow = (sets.where("n > 0 and id is not null")
+              .select("id", "n", "signature", F.xxhash64("prefix").alias("key")))
+    classes = narrow.groupBy("n", "signature").agg(F.min(F.struct("id", "key")).alias("first")).select(
+        "n", "signature", F.col("first.id").alias("class"), F.col("first.key").alias("key"))
+    groups = classes.groupBy("n", "key").agg(F.min("class").alias("group"))
+    members = store(classes.join(groups, ["n", "key"]).select("group", F.col("class").alias("id")).distinct(), "members")
+    others = narrow.select("id").join(members.select(F.col("group").alias("id")).distinct(), "id", "left_anti")
+    heads = restrict(sets.where("n > 0 and id is not null"), others, "left_anti").select("id", "n", "prefix")
+    entries = heads.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
+    repeated = entries.groupBy("shingle").count().where("count > 1").select("shingle")
+    entries = store(entries.join(repeated, "shingle", "left_semi"), "entries")
 
     # One pair for each group and shingle: with the group that has the fewest rarer shingles before it.
-    central = (entries.groupBy("shingle").agg(F.min(F.struct("at", "n", "id")).alias("p"), F.max("id").alias("other"),
-                                              F.min("id").alias("least"))
-               .where("other <> least").select("shingle", F.col("p.at").alias("at"), F.col("p.n").alias("n"),
-                                               F.col("p.id").alias("id")))
+    central = (entries.groupBy("shingle").agg(F.min(F.struct("at", "n", "id")).alias("p"))
+               .select("shingle", F.col("p.at").alias("at"), F.col("p.n").alias("n"), F.col("p.id").alias("id")))
     listed = store(
         entries.alias("x").join(central.alias("c"), "shingle")
         .select("shingle", "x.id", "x.n", "x.at", F.col("c.id").alias("centre"),
                 _possible(percent, "x", "c").alias("possible")), "listed")
-    first = (listed.where("possible and id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b"))
-             .union(members.where("id <> group").select(F.col("id").alias("a"), F.col("group").alias("b")))
-             .distinct())
+    first = listed.where("possible and id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    first = store(_promising(first, heads, percent).union(
+        members.where("id <> group").select(F.col("id").alias("a"), F.col("group").alias("b"))).distinct(), "first")
     checked = _verify(first, rows, words, percent)
     links = checked.where("linked").select("a", "b")
     parts = store(components(links), "parts")
@@ -185,14 +199,16 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     between = (loose.alias("x").join(spots.alias("y"), F.expr(
         "x.shingle = y.shingle and x.id <> y.id and (x.part <> y.part or x.split or y.split)")
         & _possible(percent, "x", "y"))
-        .select(F.least("x.id", "y.id").alias("g"), F.greatest("x.id", "y.id").alias("h")).distinct())
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    between = _promising(store(between, "between"), heads, percent).toDF("g", "h")
     within = apart.where("part <> last").select(F.col("group").alias("g"), F.col("group").alias("h"))
     left = placed.select(F.col("group").alias("g"), F.col("id").alias("a"), F.col("part").alias("part_a"))
     right = placed.select(F.col("group").alias("h"), F.col("id").alias("b"), F.col("part").alias("part_b"))
     second = (between.union(within).join(left, "g").join(right, "h").where("part_a <> part_b")
               .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     known = checked.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    more = _verify(second.join(known, ["a", "b"], "left_anti"), rows, words, percent).where("linked").select("a", "b")
+    second = store(second.join(known, ["a", "b"], "left_anti"), "second")
+    more = _verify(second, rows, words, percent).where("linked").select("a", "b")
     joined = components(links.union(more))
 
     least = classes.join(joined, F.col("class") == F.col("node"), "left").select(

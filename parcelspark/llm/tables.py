@@ -9,11 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelspark.session import shared_dir
 
 PIECE_BYTES = 2 << 20
+# Keys up to this number are broadcast (8 MB); more are joined by shuffle.
+BROADCAST_KEYS = 1_000_000
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
@@ -33,6 +36,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def restrict(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Keep the rows whose key is among ``keys``, a table of one column, or with "left_anti" the others.
+
+    Few keys are broadcast, so that wide rows such as texts stay where they are.
+    """
+    keys = checkpoint(keys.distinct())
+    few = keys.count() <= BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if few else keys, keys.columns, how)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a text column holds about ``most`` bytes in each piece, and one row at least."""
     for batch in batches:
