@@ -33,15 +33,15 @@ from parcelspark.llm.tables import pieces, restrict, store, texts
 from parcelspark.llm.words import shingles
 
 # The most frequent shingles that are put last, in the order of their counts. All
-# others go before them by hash. This bounds the broadcast order at 3 MB.
-ORDERED = 200_000
+# others go before them by hash. This bounds the broadcast order at 8 MB.
+ORDERED = 500_000
 CHUNK = 2_000_000
 
 
 def _frequent(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, sorted by hash, and their counts.
 
-    Tasks report shingles that occur three times or more within a run of theirs.
+    Tasks report shingles that occur twice or more within a run of theirs.
     """
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,7 +49,7 @@ def _frequent(rows: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
 
         def counted() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= 3
+            often = counts >= 2
             return pa.RecordBatch.from_arrays([found[often].view(np.int64), counts[often]], ["shingle", "n"])
 
         for piece in pieces(batches, "text"):
