@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelspark.llm.tables import pieces, store, texts
+from parcelspark.llm.tables import pieces, restrict, store, texts
 from parcelspark.llm.words import Words, hash_words, mix
 
 SENTENCES, WORDS = 3, 20
@@ -102,11 +102,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     runs = store(_runs(rows), "runs")
+    repeated = runs.groupBy("run").count().where("count > 1").select("run")
+    runs = store(runs.join(repeated, "run", "left_semi"), "repeated")
     place = F.struct("id", "start")
-    repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    cuts = (runs.join(repeated, "run").where(place != F.col("first")).groupBy("id")
-            .agg(F.collect_set(F.struct("start", "end")).alias("cuts"),
-                 F.array_sort(F.collect_set("first.id")).alias("first_ids")))
+    cuts = (runs.join(runs.groupBy("run").agg(F.min(place).alias("first")), "run").where(place != F.col("first"))
+            .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"),
+                               F.array_sort(F.collect_set("first.id")).alias("first_ids")))
+    cuts = store(cuts, "cuts")
     schema = "id long, text string, removed_words long, first_ids array<long>"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +116,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             out, removed = [], []
             for text, cuts in zip(piece.column("text").cast(pa.binary()).to_pylist(),
                                   piece.column("cuts").to_pylist(), strict=True):
-                text, n = cut_words(text, hash_words([text]), [(c["start"], c["end"]) for c in cuts]) if cuts else (text, 0)
+                text, n = cut_words(text, hash_words([text]), [(c["start"], c["end"]) for c in cuts])
                 out.append(text)
                 removed.append(n)
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), pa.array(out, pa.binary()).cast(pa.string()), pa.array(removed, pa.int64()),
                  piece.column("first_ids")], ["id", "text", "removed_words", "first_ids"])
 
-    none = F.array().cast("array<long>")
-    return (rows.join(cuts, "id", "left").select("id", "text", "cuts", F.coalesce("first_ids", none).alias("first_ids"))
-            .mapInArrow(run, schema))
+    touched = restrict(rows, cuts.select("id")).join(cuts, "id").mapInArrow(run, schema)
+    return restrict(rows, cuts.select("id"), "left_anti").select(
+        "id", "text", F.lit(0).cast("long").alias("removed_words"), F.array().cast("array<long>").alias("first_ids")
+    ).unionByName(touched)
