@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from math import log
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -74,19 +75,20 @@ def _score(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
 
 
-def fit_quality(labelled: DataFrame) -> QualityModel:
-    """Fit on rows (id, text, label) with label 1 for good and 0 for bad texts.
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on texts (id, text) with labels (id, label): 1 for good and 0 for bad texts.
 
-    Takes a sample of at most EXAMPLES texts of each label, by a hash of the id,
-    and the first EXAMPLE_BYTES of each. Without texts of both labels, every
-    text gets one score: above a half with good texts only, below with bad ones only, else 0.5.
+    Takes at most EXAMPLES labels of each kind, by a hash of the id, and the first
+    EXAMPLE_BYTES characters of their texts. Without texts of both kinds, every
+    text gets one score: above a half with good texts only, below with bad ones
+    only, else 0.5.
     """
     kept = []
     for label in (1, 0):
-        rows = (labelled.where(F.col("label") == label).where(F.octet_length("text") > 0)
-                .select("text", F.xxhash64("id").alias("order")).orderBy("order", "text").limit(EXAMPLES)
-                .select(F.substring("text", 1, EXAMPLE_BYTES).cast("binary").alias("text")))
-        kept.append(rows.toArrow().column("text").to_pylist())
+        chosen = labels.where(F.col("label") == label).select("id").orderBy(F.xxhash64("id"), "id").limit(EXAMPLES)
+        rows = (docs.join(F.broadcast(chosen), "id").where(F.octet_length("text") > 0)
+                .select("id", F.substring("text", 1, EXAMPLE_BYTES).cast("binary").alias("text")).toArrow())
+        kept.append([r["text"] for r in sorted(rows.to_pylist(), key=lambda r: (crc32(str(r["id"]).encode()), r["text"]))])
     good, bad = kept
     model = QualityModel(_dictionary(good[::2]), _dictionary(bad[::2]), (0.0, 0.0, 3.0 * (bool(good) - bool(bad))))
     if not good or not bad:

@@ -98,9 +98,10 @@ def held_out(id_col: str = "doc_id") -> F.Column:
 
 def fit_document_quality(spark: SparkSession, tables: str) -> quality.QualityModel:
     """The quality model, fitted on labelled documents that aren't held out."""
-    labels = _table(spark, tables, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    labelled = _table(spark, tables, "documents").select("doc_id", "text").join(labels, "doc_id")
-    return quality.fit_quality(labelled.withColumnRenamed("doc_id", "id"))
+    labels = _table(spark, tables, "labels").where(~held_out())
+    docs = _table(spark, tables, "documents")
+    return quality.fit_quality(docs.select(F.col("doc_id").alias("id"), "text"),
+                               labels.select(F.col("doc_id").alias("id"), F.col("quality").alias("label")))
 
 
 def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
