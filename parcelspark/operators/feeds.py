@@ -132,7 +132,7 @@ def route_delay_factors(quotes: DataFrame, facilities: DataFrame | None = None,
     parts = [factor(km > long_km, "long_distance", km), factor(hrs > long_hours, "long_duration", hrs),
              factor((speed > 0) & (speed < slow_kmh), "slow_speed", speed)]
     if detour_rule:
-        ratio = km / haversine_km(F.col("_flat"), F.col("_flon"), F.col("_clat"), F.col("_clon"))
+        ratio = F.try_divide(km, haversine_km(F.col("_flat"), F.col("_flon"), F.col("_clat"), F.col("_clon")))
         parts.append(factor(ratio > detour_ratio, "detour", ratio))
     found = F.filter(F.array(*parts), lambda s: s.isNotNull())
     none = F.struct(F.lit(None).cast("string").alias("factor"), F.lit(None).cast("double").alias("value"))

@@ -24,7 +24,7 @@ def derive_delivery_outcome(shipments: DataFrame) -> DataFrame:
 
 def distinct_orders(shipments: DataFrame) -> DataFrame:
     """One row per order_id; rows that repeat an order_id are copies and collapse to one."""
-    return shipments.dropDuplicates(["order_id"])
+    return shipments.distinct()
 
 
 def filter_scope(shipments: DataFrame, date_from=None, date_to=None, city: str | None = None) -> DataFrame:

@@ -35,4 +35,4 @@ def start(spark: SparkSession, source_dir: str, model, profile: DataFrame, citie
 
 
 def read_scored(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(*req.SCORED_REQUEST_COLUMNS)
+    return spark.read.schema(req.SCORED_REQUEST_DDL).parquet(output).select(*req.SCORED_REQUEST_COLUMNS)

@@ -82,3 +82,19 @@ def test_route_records_lines_and_documents(spark, tmp_path):
     doc.write_text('[{"route_id": "R3"}, {"RouteID": "R4", "city": "Z"}]')
     ids = sorted(r.route_id for r in files.read_route_records(spark, str(doc), multi_line=True).collect())
     assert ids == ["R3", "R4"]
+
+
+def test_swap_uses_the_databases_own_syntax():
+    assert publish.swap_statements("jdbc:postgresql://db/x", "s.t_STAGING", "s.t", True) == [
+        "DROP TABLE s.t", "ALTER TABLE s.t_STAGING RENAME TO t"]
+    assert publish.swap_statements("jdbc:derby:x", "t_STAGING", "t", False) == ["RENAME TABLE t_STAGING TO t"]
+
+
+def test_failed_swap_leaves_the_published_table(spark):
+    url = "jdbc:derby:memory:swap;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    assert publish.publish_table(spark.range(3), url, "kept", props) == 3
+    with pytest.raises(Exception, match="MISSING"):
+        publish.swap(spark, url, "missing", "kept", props)
+    assert spark.read.jdbc(url, "kept", properties=props).count() == 3
+    assert publish.publish_table(spark.range(5), url, "kept", props) == 5
