@@ -1,15 +1,15 @@
 """Enrichment joins: zip-code geography and nearest fulfilment centre.
 
 Dimension tables are broadcast only after their row count is checked against
-a bound; above it the join is left to the planner (a shuffle join), or, for
-the nearest-centre search, run over bounded chunks of centres.
+a bound; above it the join is left to the planner (a shuffle join). The
+nearest-centre search runs over bounded chunks of centres.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.columns import haversine_km, rows, zero_pad5
@@ -68,7 +68,7 @@ def unmapped_zip_audit(shipments: DataFrame, zip_codes: DataFrame) -> DataFrame:
 def _nearest_in(lat: Column, lon: Column, fcs: Column) -> Column:
     """Struct(km, position, fc_id, lat, lon) of the nearest centre in an array of centre structs."""
     cand = F.transform(fcs, lambda f: F.struct(
-        haversine_km(lat, lon, f["lat"], f["lon"]).alias("km"), f["position"].alias("position"),
+        haversine_km(lat, lon, f["lat"], f["lon"]).alias("km"), f["position"].cast("long").alias("position"),
         f["fc_id"].alias("fc_id"), f["lat"].alias("lat"), f["lon"].alias("lon")))
     return F.when(lat.isNotNull() & lon.isNotNull(), F.array_min(cand))
 
@@ -78,35 +78,22 @@ def _facility_array(facilities: DataFrame) -> DataFrame:
 
 
 def nearest_facility(points: DataFrame, facilities: DataFrame, lat: str = "destination_latitude",
-                     lon: str = "destination_longitude", key: str | None = None) -> DataFrame:
+                     lon: str = "destination_longitude") -> DataFrame:
     """Add fc_id, fc_lat, fc_lon and distance_km of the nearest centre (ties to the lowest position).
 
-    The centres travel to every task as one broadcast array and each row picks
-    its minimum in place, so the fact table is never shuffled. With more
-    centres than one pass allows, the centres are split into bounded chunks;
-    each chunk gives a per-row candidate and the best candidate per ``key``
-    wins (``key`` identifies rows; a row id is added when it is not given).
+    The centres travel to every task in broadcast arrays of bounded size, and each
+    row keeps the best centre so far in place: the rows are never shuffled, and any
+    number of centres takes the same path.
     """
     fac = facilities.select("position", "fc_id", "lat", "lon")
-    n = fac.count()
-    if n <= MAX_FACILITIES_PER_PASS:
+    chunks = max(1, math.ceil(fac.count() / MAX_FACILITIES_PER_PASS))
+    chunk = F.pmod(F.xxhash64("fc_id", "position"), F.lit(chunks))
+    out = points.withColumn("_near", F.lit(None).cast(
+        "struct<km: double, position: long, fc_id: string, lat: double, lon: double>"))
+    for c in range(chunks):
         best = _nearest_in(F.col(lat), F.col(lon), F.col("_fcs"))
-        out = points.crossJoin(F.broadcast(_facility_array(fac))).withColumn("_near", best).drop("_fcs")
-    else:
-        if key is None:
-            points, key = points.withColumn("_row", F.monotonically_increasing_id()), "_row"
-        chunks = 2 * math.ceil(n / MAX_FACILITIES_PER_PASS)
-        fac = fac.withColumn("_chunk", F.pmod(F.xxhash64("fc_id"), F.lit(chunks)))
-        parts = []
-        for c in range(chunks):
-            arr = _facility_array(fac.where(F.col("_chunk") == c))
-            parts.append(points.select(key, lat, lon).crossJoin(F.broadcast(arr))
-                         .select(key, _nearest_in(F.col(lat), F.col(lon), F.col("_fcs")).alias("_near")))
-        cand = parts[0]
-        for p in parts[1:]:
-            cand = cand.unionByName(p)
-        best = cand.groupBy(key).agg(F.min("_near").alias("_near"))
-        out = points.join(best, key, "left").drop("_row")
+        out = (out.crossJoin(F.broadcast(_facility_array(fac.where(chunk == c))))
+               .withColumn("_near", F.least("_near", best)).drop("_fcs"))
     return (out.withColumn("fc_id", F.col("_near.fc_id")).withColumn("fc_lat", F.col("_near.lat"))
             .withColumn("fc_lon", F.col("_near.lon")).withColumn("distance_km", F.col("_near.km")).drop("_near"))
 
@@ -136,19 +123,23 @@ def interval_max(points: DataFrame, intervals: DataFrame, point_key: Column, poi
     """For each point row: the largest ``value`` among intervals with an equal key that contain the point's
     time (start <= ts <= end), as column ``out`` (null when none contains it).
 
-    A bucketed range join: intervals are copied into each time bucket they
-    overlap and joined to points on (key, bucket), so each point meets only the
-    intervals of its own bucket, and only containing intervals produce rows.
-    The maximum is then a partial aggregate per point. Intervals with a null
+    Overlapping intervals of one key and value are first merged within each time
+    bucket. A bucket then holds few disjoint pieces, however many intervals there
+    were, and each point meets its bucket's pieces in one row: no pairs, and no
+    aggregation afterwards, so points may also be a stream. Intervals with a null
     bound, or that end before they start, never match.
     """
     iv = (intervals.select(interval_key.alias("_ik"), start.alias("_is"), end.alias("_ie"), value.alias("_iv"))
-          .where(F.col("_ik").isNotNull() & F.col("_is").isNotNull() & F.col("_ie").isNotNull()
-                 & (F.col("_ie") >= F.col("_is")))
-          .withColumn("_ib", F.explode(bucket_starts(F.col("_is"), F.col("_ie"), unit))))
-    pts = points.withColumn("_pk", point_key).withColumn("_pb", F.date_trunc(unit, F.col(point_ts)))
-    cols = [c for c in points.columns]
-    cond = ((F.col("_pk") == F.col("_ik")) & (F.col("_pb") == F.col("_ib"))
-            & (F.col("_is") <= F.col(point_ts)) & (F.col("_ie") >= F.col(point_ts)))
-    j = pts.join(iv, cond, "left")
-    return j.groupBy(*cols).agg(F.max("_iv").alias(out))
+          .where(F.col("_ik").isNotNull() & (F.col("_ie") >= F.col("_is")))
+          .withColumn("_ib", F.explode(bucket_starts(F.col("_is"), F.col("_ie"), unit)))
+          .groupBy("_ik", "_ib", "_iv", F.greatest("_is", "_ib").alias("_is")).agg(F.max("_ie").alias("_ie")))
+    same = Window.partitionBy("_ik", "_ib", "_iv").orderBy("_is")
+    reach = F.max("_ie").over(same.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (iv.withColumn("_gap", F.when(F.col("_is") <= reach, 0).otherwise(1))
+              .withColumn("_piece", F.sum("_gap").over(same))
+              .groupBy("_ik", "_ib", "_iv", "_piece").agg(F.min("_is").alias("_is"), F.max("_ie").alias("_ie"))
+              .groupBy("_ik", "_ib").agg(F.collect_list(F.struct("_is", "_ie", "_iv")).alias("_pieces")))
+    ts = F.col(point_ts)
+    here = F.filter("_pieces", lambda p: (p["_is"] <= ts) & (p["_ie"] >= ts))
+    joined = points.join(merged, (point_key == F.col("_ik")) & (F.date_trunc(unit, ts) == F.col("_ib")), "left")
+    return joined.select(*points.columns, F.array_max(F.transform(here, lambda p: p["_iv"])).alias(out))

@@ -59,7 +59,7 @@ def nearest_facility(spark: SparkSession, root: str) -> DataFrame:
     """Nearest fulfilment centre and distance per order."""
     s = ship.distinct_orders(read_table(spark, root, "shipments").select(
         "order_id", "destination_latitude", "destination_longitude"))
-    out = enrich.nearest_facility(s, read_table(spark, root, "facilities"), key="order_id")
+    out = enrich.nearest_facility(s, read_table(spark, root, "facilities"))
     return out.select("order_id", "fc_id", "fc_lat", "fc_lon", "distance_km")
 
 

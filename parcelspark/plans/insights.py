@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelspark.operators import findings, profiling, rankings, trends
@@ -82,14 +84,16 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return profiling.data_quality_report(_shipments(spark, root))
 
 
-def numeric_profile(spark: SparkSession, root: str, by: str | None = None) -> DataFrame:
+def numeric_profile(spark: SparkSession, root: str, by: str | None = None,
+                    cols: Sequence[str] = profiling.DEFAULT_PROFILE_COLUMNS) -> DataFrame:
     """Exact numeric summaries of shipment columns."""
-    return profiling.numeric_profile(_shipments(spark, root), by=by)
+    return profiling.numeric_profile(_shipments(spark, root), cols, by)
 
 
-def numeric_profile_approx(spark: SparkSession, root: str, by: str | None = None) -> DataFrame:
+def numeric_profile_approx(spark: SparkSession, root: str, by: str | None = None,
+                           cols: Sequence[str] = profiling.DEFAULT_PROFILE_COLUMNS) -> DataFrame:
     """Numeric summaries with sketch quartiles for large tables."""
-    return profiling.numeric_profile_approx(_shipments(spark, root), by=by)
+    return profiling.numeric_profile_approx(_shipments(spark, root), cols, by)
 
 
 def scope_domain(spark: SparkSession, root: str) -> DataFrame:

@@ -17,8 +17,8 @@ from parcelspark.model import requests as req
 from parcelspark.sources.schemas import schema_of
 
 
-def start(spark: SparkSession, source_dir: str, model, profile: DataFrame, cities: DataFrame, output: str,
-          checkpoint: str, glob: str | None = None, max_files_per_trigger: int | None = None,
+def start(spark: SparkSession, source_dir: str, model, profile: DataFrame, cities: DataFrame,
+          context: req.ContextTables, output: str, checkpoint: str, glob: str | None = None, max_files_per_trigger: int | None = None,
           available_now: bool = True, global_means: DataFrame | None = None):
     """Start the scoring stream; returns the StreamingQuery."""
     reader = spark.readStream.schema(schema_of("score_requests"))
@@ -27,7 +27,7 @@ def start(spark: SparkSession, source_dir: str, model, profile: DataFrame, citie
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    scored = req.score_requests(stream, model, None, cities, profile=profile, means=global_means)
+    scored = req.score_requests(stream, model, None, cities, context, profile=profile, means=global_means)
     w = (scored.writeStream.format("parquet").outputMode("append").partitionBy("valid")
          .option("path", output).option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelspark.functions.columns import zero_pad5
-from parcelspark.operators import enrich, feeds, findings, metrics, purchases, routes, shipments as ship, trends
+from parcelspark.operators import enrich, feeds, findings, metrics, profiling, purchases, routes, shipments as ship, trends
 from parcelspark.sources import schemas
 
 D = dt.date
@@ -116,7 +116,7 @@ def test_nearest_facility_ties_and_nulls(spark):
     fac = spark.createDataFrame([("F2", 1, 0.0, 1.0), ("F1", 0, 0.0, -1.0)], schemas.struct(schemas.FACILITIES))
     pts = spark.createDataFrame([("o1", 0.0, 0.0), ("o2", None, 3.0)],
                                 "order_id string, destination_latitude double, destination_longitude double")
-    out = {r.order_id: r for r in enrich.nearest_facility(pts, fac, key="order_id").collect()}
+    out = {r.order_id: r for r in enrich.nearest_facility(pts, fac).collect()}
     assert out["o1"].fc_id == "F1" and out["o1"].distance_km == pytest.approx(111.19, abs=0.01)
     assert out["o2"].fc_id is None and out["o2"].distance_km is None
 
@@ -210,3 +210,46 @@ def test_weather_landing_counts(spark):
     assert (c.payloads, c.parsed, c.unparseable, c.with_items) == (3, 2, 1, 1)
     rows = feeds.normalize_weather(p).collect()
     assert len(rows) == 1 and rows[0].severity == "N/A" and rows[0].end_ts == dt.datetime(1970, 1, 1)
+
+
+def test_nearest_facility_is_the_same_in_several_chunks(spark, monkeypatch):
+    places = [(i % 7 * 11.0 - 30, i * 13.0 % 170) for i in range(40)]
+    fac = spark.createDataFrame([(i, f"F{i}", *p) for i, p in enumerate(places)],
+                                "position int, fc_id string, lat double, lon double")
+    pts = spark.createDataFrame([(i, *p) for i, p in enumerate(places[::3])] + [(99, None, 1.0), (0, *places[0])],
+                                "id int, destination_latitude double, destination_longitude double")
+    whole = sorted(enrich.nearest_facility(pts, fac).collect(), key=str)
+    monkeypatch.setattr(enrich, "MAX_FACILITIES_PER_PASS", 9)
+    assert sorted(enrich.nearest_facility(pts, fac).collect(), key=str) == whole
+    assert len(whole) == 16
+    none = enrich.nearest_facility(pts, fac.limit(0))
+    assert none.where("fc_id is null").count() == 16
+
+
+def test_interval_max_merges_overlaps_and_keeps_gaps(spark):
+    at = lambda h: dt.datetime(2024, 3, 1) + dt.timedelta(hours=h)
+    spans = [("a", 0, 5, 1), ("a", 3, 30, 1), ("a", 32, 33, 1), ("a", 4, 4, 3), ("a", 9, 8, 9), ("b", 0, 50, None),
+             (None, 0, 50, 7)] + [("a", 40 + i / 100, 41 + i / 100, 2) for i in range(200)]
+    iv = spark.createDataFrame([(k, at(s), at(e), v) for k, s, e, v in spans], "k string, s timestamp, e timestamp, v int")
+    asked = [(k, h) for k in ("a", "b", None) for h in (0, 4, 5, 8.5, 29, 30, 31, 32, 33, 39.99, 40, 42.99, 43.5)]
+    pts = spark.createDataFrame([(i, k, at(h)) for i, (k, h) in enumerate(asked)], "id int, pk string, t timestamp")
+    out = enrich.interval_max(pts, iv, F.col("pk"), "t", F.col("k"), F.col("s"), F.col("e"), F.col("v"), "best")
+    got = {r.id: r.best for r in out.collect()}
+    want = {i: max((v for kk, s, e, v in spans if k and kk == k and v is not None and s <= h <= e), default=None)
+            for i, (k, h) in enumerate(asked)}
+    assert got == want
+
+
+def test_travel_times_keep_their_text(spark):
+    body = '{"a": 1.50, "b":1e3, "c" : "12", "d": NaN, "e": "x, \\"y\\": 1", "f": null, "g": {"h": [1, {"i": 2.0}]}, "j": 7}'
+    docs = spark.createDataFrame([("build", "travel_time", "R1", body)], "source string, kind string, route_id string, body string")
+    got = {r.stop_pair: r.raw_value for r in routes.travel_time_entries(docs).collect()}
+    assert got == {"a": "1.50", "b": "1e3", "c": '"12"', "d": "NaN", "e": '"x, \\"y\\": 1"', "f": "null",
+                   "g": '{"h": [1, {"i": 2.0}]}', "j": "7"}
+
+
+def test_numeric_profile_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "x double, y int")
+    for profile in (profiling.numeric_profile, profiling.numeric_profile_approx):
+        got = {r.column_name: (r["count"], r["mean"], r.p50) for r in profile(empty, ["x", "y"]).collect()}
+        assert got == {"x": (0, None, None), "y": (0, None, None)}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelspark.model import requests as req, split as splitting, train
 from parcelspark.operators import metrics
+from parcelspark.plans import requests as request_jobs
 from parcelspark.streaming import requests as request_stream, scorecard
 from tests.test_model import _synthetic_features
 
@@ -43,20 +44,22 @@ def test_request_stream_restart_equals_batch(spark, sf001, tmp_path):
     shipments = spark.read.parquet(os.path.join(sf001, "shipments.parquet"))
     cities = spark.read.parquet(os.path.join(sf001, "cities.parquet"))
     profile = req.group_profile(shipments).cache()
+    context = request_jobs.context_tables(spark, sf001)
     src, base = str(tmp_path / "in"), str(tmp_path / "out")
     n = len(pdf)
     _drop_files(pdf, src, [slice(0, n // 2)])
-    q = request_stream.start(spark, src, model, profile, cities, f"{base}/rows", f"{base}/ckpt",
+    q = request_stream.start(spark, src, model, profile, cities, context, f"{base}/rows", f"{base}/ckpt",
                              global_means=req.global_means(shipments))
     q.awaitTermination()
     _drop_files(pdf, src, [slice(n // 2, n)], start=1)
-    q = request_stream.start(spark, src, model, profile, cities, f"{base}/rows", f"{base}/ckpt",
+    q = request_stream.start(spark, src, model, profile, cities, context, f"{base}/rows", f"{base}/ckpt",
                              global_means=req.global_means(shipments))
     q.awaitTermination()
     got = request_stream.read_scored(spark, f"{base}/rows")
     assert got.count() == got.select("request_id").distinct().count() == pdf["request_id"].nunique()
     batch = req.score_requests(spark.read.parquet(os.path.join(sf001, "score_requests.parquet")), model, shipments,
-                               cities)
-    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+                               cities, context)
+    assert got.schema.simpleString() == batch.schema.simpleString()
+    assert sorted(got.collect(), key=lambda r: r.request_id) == sorted(batch.collect(), key=lambda r: r.request_id)
     over = got.where(F.col("overridden")).collect()
     assert all(r.predicted_delivery_status == "Late" and r.predicted_delay_probability == 1.0 for r in over)
