@@ -22,9 +22,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each text, the one with the largest id."""
-    copies = exact_duplicates.duplicates(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return restrict(docs, copies, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """Keep one document of each text, the one with the largest id, and one row of it where rows repeat.
+
+    Rows whose id occurs once are judged by their id alone, so their texts stay
+    where they are. Where rows share an id, or have none, each is judged by its text.
+    """
+    found = exact_duplicates.duplicates(docs).select(F.col("id").alias("doc_id"), "kept", "text_sha256")
+    ids = store(found.groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_and("kept").alias("kept"))
+                .where("n > 1 or not kept or doc_id is null"), "settled-by-text-or-dropped")
+    alone = restrict(docs.where("doc_id is not null"), ids.select("doc_id"), "left_anti")
+    shared = ids.where("n > 1 and doc_id is not null").select("doc_id")
+    rest = restrict(docs, shared).unionByName(docs.where("doc_id is null"))
+    rest = (exact_duplicates.digests(rest.select(F.struct("*").alias("row"), "text"), "row")
+            .select(F.col("id").alias("row"), F.col("id.doc_id").alias("doc_id"), F.lower(F.hex("digest")).alias("sha"))
+            .dropDuplicates(["doc_id", "sha"]))
+    stay = found.where("kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("kept_sha"))
+    rest = rest.join(stay, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("sha") == F.col("kept_sha")), "left_semi")
+    return alone.select(*(F.col(f"`{c}`") for c in docs.columns)).union(rest.select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

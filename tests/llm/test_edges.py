@@ -40,3 +40,12 @@ def test_stages_keep_the_columns(spark, stored):
         out = stage(spark, docs, stored[0])
         assert out.columns == docs.columns
         out.collect()
+
+
+def test_exact_copies_leave_one_row_of_each_text(spark):
+    # Rows made up for the test: a repeated row, one id with two texts, and rows without an id.
+    docs = spark.createDataFrame(
+        [(1, "a"), (1, "a"), (2, "b"), (2, "C"), (3, "B"), (None, "c"), (None, "d"), (None, "D"), (4, "e")],
+        "doc_id long, text string")
+    left = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in left) == [(0, "d"), (1, "a"), (2, "c"), (3, "b"), (4, "e")]
