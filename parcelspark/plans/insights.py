@@ -1,4 +1,8 @@
-"""Jobs over shipments: trends, top-k reports, findings and profiles."""
+"""Jobs over shipments: trends, top-k reports, findings and profiles.
+
+Each also takes ``date_from``, ``date_to`` and ``city``, which narrow the
+shipments before anything is computed.
+"""
 
 from __future__ import annotations
 
@@ -7,95 +11,91 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelspark.operators import findings, profiling, rankings, trends
-from parcelspark.sources.tables import read_table
-
-
-def _shipments(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "shipments")
+from parcelspark.plans.service import scoped_shipments
 
 
-def on_time_trend(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
+def on_time_trend(spark: SparkSession, root: str, n: int = 30, **scope) -> DataFrame:
     """On-time % of the latest n orders against all earlier ones."""
-    return trends.on_time_trend(_shipments(spark, root), n)
+    return trends.on_time_trend(scoped_shipments(spark, root, **scope), n)
 
 
-def volume_trend(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+def volume_trend(spark: SparkSession, root: str, days: int = 7, **scope) -> DataFrame:
     """Mean daily orders of the latest observed days against all observed days."""
-    return trends.volume_trend(_shipments(spark, root), days)
+    return trends.volume_trend(scoped_shipments(spark, root, **scope), days)
 
 
-def cost_trend(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
+def cost_trend(spark: SparkSession, root: str, n: int = 30, **scope) -> DataFrame:
     """Mean cost of the latest n orders against all earlier ones, banded."""
-    return trends.cost_trend(_shipments(spark, root), n)
+    return trends.cost_trend(scoped_shipments(spark, root, **scope), n)
 
 
-def daily_cost_drift(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+def daily_cost_drift(spark: SparkSession, root: str, days: int = 7, **scope) -> DataFrame:
     """Whether recent daily mean costs drift above the earlier daily means."""
-    return trends.daily_cost_drift(_shipments(spark, root), days)
+    return trends.daily_cost_drift(scoped_shipments(spark, root, **scope), days)
 
 
-def top_cities_on_time(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def top_cities_on_time(spark: SparkSession, root: str, k: int = 5, **scope) -> DataFrame:
     """The k cities with the best on-time %."""
-    return rankings.top_cities_on_time(_shipments(spark, root), k)
+    return rankings.top_cities_on_time(scoped_shipments(spark, root, **scope), k)
 
 
-def costliest_cities(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+def costliest_cities(spark: SparkSession, root: str, k: int = 3, **scope) -> DataFrame:
     """The k cities with the highest mean delivery cost."""
-    return rankings.costliest_cities(_shipments(spark, root), k)
+    return rankings.costliest_cities(scoped_shipments(spark, root, **scope), k)
 
 
-def late_deliveries(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def late_deliveries(spark: SparkSession, root: str, k: int = 5, **scope) -> DataFrame:
     """Late order count and the first k late orders."""
-    return rankings.late_deliveries(_shipments(spark, root), k)
+    return rankings.late_deliveries(scoped_shipments(spark, root, **scope), k)
 
 
-def value_frequencies(spark: SparkSession, root: str, column: str = "destination_city", k: int = 10) -> DataFrame:
+def value_frequencies(spark: SparkSession, root: str, column: str = "destination_city", k: int = 10, **scope) -> DataFrame:
     """The k most frequent values of a shipments column."""
-    return rankings.value_frequencies(_shipments(spark, root), column, k)
+    return rankings.value_frequencies(scoped_shipments(spark, root, **scope), column, k)
 
 
-def performance_alerts(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
+def performance_alerts(spark: SparkSession, root: str, city: str | None = None, **scope) -> DataFrame:
     """Service alerts: overall on-time rate, expensive carrier, worst city."""
-    return findings.performance_alerts(_shipments(spark, root), city)
+    return findings.performance_alerts(scoped_shipments(spark, root, **scope), city)
 
 
-def bottlenecks(spark: SparkSession, root: str) -> DataFrame:
+def bottlenecks(spark: SparkSession, root: str, **scope) -> DataFrame:
     """The carrier with most late orders and the worst city."""
-    return findings.bottlenecks(_shipments(spark, root))
+    return findings.bottlenecks(scoped_shipments(spark, root, **scope))
 
 
-def cost_opportunities(spark: SparkSession, root: str) -> DataFrame:
+def cost_opportunities(spark: SparkSession, root: str, **scope) -> DataFrame:
     """Carrier switch, expensive orders and member cost gap findings."""
-    return findings.cost_opportunities(_shipments(spark, root))
+    return findings.cost_opportunities(scoped_shipments(spark, root, **scope))
 
 
-def dispatch_cost_findings(spark: SparkSession, root: str) -> DataFrame:
+def dispatch_cost_findings(spark: SparkSession, root: str, **scope) -> DataFrame:
     """Expensive carrier, expensive city, member cost gap and daily cost drift findings."""
-    return findings.dispatch_cost_findings(_shipments(spark, root))
+    return findings.dispatch_cost_findings(scoped_shipments(spark, root, **scope))
 
 
-def savings_levers(spark: SparkSession, root: str) -> DataFrame:
+def savings_levers(spark: SparkSession, root: str, **scope) -> DataFrame:
     """Carrier gap, member expansion, low volume and costliest cities."""
-    return findings.savings_levers(_shipments(spark, root))
+    return findings.savings_levers(scoped_shipments(spark, root, **scope))
 
 
-def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+def data_quality_report(spark: SparkSession, root: str, **scope) -> DataFrame:
     """Null counts, types, repeated rows and a quality score for shipments."""
-    return profiling.data_quality_report(_shipments(spark, root))
+    return profiling.data_quality_report(scoped_shipments(spark, root, **scope))
 
 
 def numeric_profile(spark: SparkSession, root: str, by: str | None = None,
-                    cols: Sequence[str] = profiling.DEFAULT_PROFILE_COLUMNS) -> DataFrame:
+                    cols: Sequence[str] = profiling.DEFAULT_PROFILE_COLUMNS, **scope) -> DataFrame:
     """Exact numeric summaries of shipment columns."""
-    return profiling.numeric_profile(_shipments(spark, root), cols, by)
+    return profiling.numeric_profile(scoped_shipments(spark, root, **scope), cols, by)
 
 
 def numeric_profile_approx(spark: SparkSession, root: str, by: str | None = None,
-                           cols: Sequence[str] = profiling.DEFAULT_PROFILE_COLUMNS) -> DataFrame:
+                           cols: Sequence[str] = profiling.DEFAULT_PROFILE_COLUMNS, **scope) -> DataFrame:
     """Numeric summaries with sketch quartiles for large tables."""
-    return profiling.numeric_profile_approx(_shipments(spark, root), cols, by)
+    return profiling.numeric_profile_approx(scoped_shipments(spark, root, **scope), cols, by)
 
 
-def scope_domain(spark: SparkSession, root: str) -> DataFrame:
+def scope_domain(spark: SparkSession, root: str, **scope) -> DataFrame:
     """Date range and sorted distinct cities of shipments."""
-    return profiling.scope_domain(_shipments(spark, root))
+    return profiling.scope_domain(scoped_shipments(spark, root, **scope))
