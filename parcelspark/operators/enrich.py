@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.columns import haversine_km, rows, zero_pad5
+from parcelspark.operators.metrics import with_total
 
 # Largest dimension (rows) broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -108,8 +109,9 @@ def facility_coverage(shipments: DataFrame, facilities: DataFrame, far_km: float
     g = near.rollup("fc_id").agg(F.grouping("fc_id").alias("_g"), rows().alias("orders"),
                                  F.avg("distance_km").alias("avg_km"),
                                  F.count_if(F.col("distance_km") > far_km).alias("beyond_500"))
-    g = g.where((F.col("_g") == 1) | F.col("fc_id").isNotNull())
-    return g.select(F.when(F.col("_g") == 0, F.col("fc_id")).alias("fc_id"), "orders", "avg_km", "beyond_500",
+    g = with_total(g.where((F.col("_g") == 1) | F.col("fc_id").isNotNull()), "fc_id")
+    return g.select(F.when(F.col("_g") == 0, F.col("fc_id")).alias("fc_id"), "orders", "avg_km",
+                    F.coalesce("beyond_500", F.lit(0).cast("long")).alias("beyond_500"),
                     (F.col("avg_km") > poor_km).alias("poorly_covered"))
 
 

@@ -132,6 +132,17 @@ def customer_tier_roi(shipments: DataFrame) -> DataFrame:
     return g.withColumn("roi_score", F.when(F.col("avg_cost") != 0, F.col("on_time_pct") / F.col("avg_cost")))
 
 
+def with_total(levels: DataFrame, key: str) -> DataFrame:
+    """The rows of a rollup by ``key``, with a total also for an empty table: 0 orders, the rest null.
+
+    ``levels`` has ``_g``, which is 1 for the total, and ``orders`` before its other figures.
+    """
+    none = levels.sparkSession.range(1).select(F.lit(1).cast("tinyint").alias("_g"), F.lit(0).cast("long").alias("orders"))
+    figures = F.struct(*(c for c in levels.columns if c not in ("_g", key)))
+    return (levels.unionByName(none, allowMissingColumns=True).groupBy("_g", key)
+            .agg(F.max(figures).alias("_figures")).select("_g", key, "_figures.*"))
+
+
 def delivery_performance(shipments: DataFrame) -> DataFrame:
     """On-time % and mean delivery days overall and per city, each also split by membership.
 
@@ -145,7 +156,7 @@ def delivery_performance(shipments: DataFrame) -> DataFrame:
               F.avg(days).alias("avg_days"),
               pct(F.count_if(member() & is_on_time()), F.count_if(member())).alias("member_on_time_pct"),
               pct(F.count_if(standard() & is_on_time()), F.count_if(standard())).alias("standard_on_time_pct")))
-    g = g.where((F.col("_g") == 1) | F.col("destination_city").isNotNull())
+    g = with_total(g.where((F.col("_g") == 1) | F.col("destination_city").isNotNull()), "destination_city")
     return g.select(F.when(F.col("_g") == 1, "overall").otherwise("city").alias("level"),
                     F.col("destination_city").alias("city"),
                     "orders", "on_time_pct", "avg_days", "member_on_time_pct", "standard_on_time_pct")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcelspark.functions.columns import zero_pad5
 from parcelspark.operators import enrich, feeds, findings, metrics, profiling, purchases, routes, shipments as ship, trends
 from parcelspark.sources import schemas
+from parcelspark.sources.tables import read_table
 
 D = dt.date
 
@@ -253,3 +254,11 @@ def test_numeric_profile_of_an_empty_table(spark):
     for profile in (profiling.numeric_profile, profiling.numeric_profile_approx):
         got = {r.column_name: (r["count"], r["mean"], r.p50) for r in profile(empty, ["x", "y"]).collect()}
         assert got == {"x": (0, None, None), "y": (0, None, None)}
+
+
+def test_empty_tables_have_a_total(spark, sf001):
+    none = read_table(spark, sf001, "shipments").where("false")
+    overall = metrics.delivery_performance(none).collect()
+    assert [(r.level, r.orders, r.on_time_pct) for r in overall] == [("overall", 0, None)]
+    covered = enrich.facility_coverage(none, read_table(spark, sf001, "facilities")).collect()
+    assert [(r.fc_id, r.orders, r.beyond_500) for r in covered] == [(None, 0, 0)]
