@@ -18,37 +18,61 @@ from parcelspark.llm.tables import pieces, restrict, store, texts
 from parcelspark.llm.words import Words, hash_words, mix
 
 SENTENCES, WORDS = 3, 20
-LONGEST = 10  # words; a longer sentence is also cut after one word in CUT, chosen by hash
-CUT = 8
+# Words: a longer sentence is also cut at the word with the smallest hash of every WINDOW words. With no more than
+# WINDOW words between cuts, every passage of 50 words holds a whole run, whatever text surrounds it.
+WINDOW = 8
 _BASE = 0xD6E8FEB86659FD93
 
 
-def sentence_starts(joined: bytes, words: Words) -> np.ndarray:
-    """Indexes of the words that open a sentence: after . ! ? or a line's end, at a text's start, and within long ones."""
+def sentence_starts(joined: bytes, words: Words, lines: bool) -> np.ndarray:
+    """Indexes of the words that open a sentence: after . ! ?, at a text's start, within long ones, and if ``lines``
+    is set after a line's end."""
     n = len(words.hashes)
     opens = np.zeros(n + 1, bool)
     opens[words.bounds] = True
     codes = np.frombuffer(joined, np.uint8)
     opens[1:] |= np.isin(codes[words.ends - 1], list(b".!?"))
-    lines = np.flatnonzero(codes == ord("\n"))
-    if n > 1:
-        opens[1:n] |= np.searchsorted(lines, words.starts[1:]) > np.searchsorted(lines, words.ends[:-1])
+    if lines and n > 1:
+        breaks = np.flatnonzero(codes == ord("\n"))
+        opens[1:n] |= np.searchsorted(breaks, words.starts[1:]) > np.searchsorted(breaks, words.ends[:-1])
     starts = np.flatnonzero(opens)
-    long = np.repeat(np.diff(starts) > LONGEST, np.diff(starts))
-    opens[1:] |= long & (words.hashes % np.uint64(CUT) == 0)
+    long = np.repeat(np.diff(starts) > WINDOW, np.diff(starts))
+    opens[:n] |= long & _smallest(words)
     return np.flatnonzero(opens[:n])
 
 
+def _smallest(words: Words) -> np.ndarray:
+    """Marks the first word with the smallest hash in every WINDOW words of a text."""
+    n = len(words.hashes)
+    marks = np.zeros(n, bool)
+    if n >= WINDOW:
+        first = np.arange(n - WINDOW + 1)
+        least, at = words.hashes[first], first.copy()
+        for k in range(1, WINDOW):
+            other = words.hashes[k:k + len(first)]
+            at = np.where(other < least, first + k, at)
+            least = np.minimum(least, other)
+        text_end = np.repeat(words.bounds[1:], np.diff(words.bounds))
+        marks[at[first + WINDOW <= text_end[first]]] = True
+    return marks
+
+
 def sentence_runs(joined: bytes, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, first word, end and hash of the run from each sentence; words count from the text's first.
 
-    A text that ends before its run is long enough has no run there.
+    Sentences are taken both with and without regard to lines: so lists match line
+    by line, and running text matches however its lines are broken. A text that
+    ends before its run is long enough has no run there.
     """
-    starts = sentence_starts(joined, words)
+    spans = []
+    for lines in (False, True):
+        starts = sentence_starts(joined, words, lines)
+        edges = np.append(starts, len(words.hashes))
+        reach = np.maximum(np.arange(len(starts)) + SENTENCES, np.searchsorted(edges, starts + WORDS))
+        spans.append(np.stack([starts, edges[np.minimum(reach, len(starts))]]))
+    both = np.concatenate(spans, axis=1)
+    starts, ends = np.divmod(np.unique(both[0] * (len(words.hashes) + 1) + both[1]), len(words.hashes) + 1)
     text = np.searchsorted(words.bounds, starts, side="right") - 1
-    edges = np.append(starts, len(words.hashes))
-    reach = np.maximum(np.arange(len(starts)) + SENTENCES, np.searchsorted(edges, starts + WORDS))
-    ends = edges[np.minimum(reach, len(starts))]
     whole = (ends <= words.bounds[text + 1]) & (ends - starts >= WORDS)
     starts, ends, text = starts[whole], ends[whole], text[whole]
     total = words.hashes
@@ -105,7 +129,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeated = runs.groupBy("run").count().where("count > 1").select("run")
     runs = store(runs.join(repeated, "run", "left_semi"), "repeated")
     place = F.struct("id", "start")
-    cuts = (runs.join(runs.groupBy("run").agg(F.min(place).alias("first")), "run").where(place != F.col("first"))
+    # Within a document, what overlaps the first occurrence is part of it, as in a row of equal words.
+    apart = (F.col("id") != F.col("first.id")) | (F.col("start") - F.col("first.start") >= F.col("end") - F.col("start"))
+    cuts = (runs.join(runs.groupBy("run").agg(F.min(place).alias("first")), "run").where(apart)
             .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"),
                                F.array_sort(F.collect_set("first.id")).alias("first_ids")))
     cuts = store(cuts, "cuts")

@@ -171,4 +171,4 @@ def test_unrepeated_documents(spark, tables):
         words = WORD.findall(lower(r.text or ""))
         assert len(words) + r.removed_words == len(texts[i]) and (r.removed_words > 0) == bool(r.first_ids)
         for run in {tuple(words[k:k + 50]) for k in range(len(words) - 49)}:
-            assert owner.setdefault(run, i) == i or len(set(run)) < 20
+            assert owner.setdefault(run, i) == i
