@@ -93,10 +93,10 @@ def _runs(rows: DataFrame) -> DataFrame:
             found = texts(piece, "text")
             text, start, end, value = sentence_runs(b" ".join(found) + b" ", hash_words(found))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(value.view(np.int64)), piece.column("id").take(pa.array(text)),
-                 pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["run", "id", "start", "end"])
+                [pa.array(value.view(np.int64)), *(piece.column(c).take(pa.array(text)) for c in ("id", "digest")),
+                 pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], ["run", "id", "digest", "start", "end"])
 
-    return rows.where("id is not null").mapInArrow(run, "run long, id long, start int, end int")
+    return rows.where("id is not null").mapInArrow(run, "run long, id long, digest long, start int, end int")
 
 
 def cut_words(text: bytes, words: Words, ranges: Iterable[tuple[int, int]]) -> tuple[bytes, int]:
@@ -122,18 +122,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     one within that document. ``first_ids`` lists, in order, the documents that
     keep what was cut here. Case and the kind of white space don't matter. Texts
     shorter than a run stay whole; null stays null. Rows with one id count as one
-    document; rows without an id are left as they are.
+    document, also where their texts differ; rows without an id are left as they are.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                       F.xxhash64(text_col).alias("digest"))
     runs = store(_runs(rows), "runs")
     repeated = runs.groupBy("run").count().where("count > 1").select("run")
     runs = store(runs.join(repeated, "run", "left_semi"), "repeated")
-    place = F.struct("id", "start")
+    place = F.struct("id", "digest", "start")
     # Within a document, what overlaps the first occurrence is part of it, as in a row of equal words.
-    apart = (F.col("id") != F.col("first.id")) | (F.col("start") - F.col("first.start") >= F.col("end") - F.col("start"))
+    apart = (F.struct("id", "digest") != F.struct("first.id", "first.digest")) | (
+        F.col("start") - F.col("first.start") >= F.col("end") - F.col("start"))
     cuts = (runs.join(runs.groupBy("run").agg(F.min(place).alias("first")), "run").where(apart)
-            .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"),
-                               F.array_sort(F.collect_set("first.id")).alias("first_ids")))
+            .groupBy("id", "digest")
+            .agg(F.collect_set(F.struct("start", "end")).alias("cuts"),
+                 F.array_sort(F.collect_set("first.id")).alias("first_ids")))
     cuts = store(cuts, "cuts")
     schema = "id long, text string, removed_words long, first_ids array<long>"
 
@@ -149,7 +152,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 [piece.column("id"), pa.array(out, pa.binary()).cast(pa.string()), pa.array(removed, pa.int64()),
                  piece.column("first_ids")], ["id", "text", "removed_words", "first_ids"])
 
-    touched = restrict(rows, cuts.select("id")).join(cuts, "id").mapInArrow(run, schema)
-    return restrict(rows, cuts.select("id"), "left_anti").select(
+    touched = restrict(rows, cuts.select("id", "digest")).join(cuts, ["id", "digest"]).mapInArrow(run, schema)
+    return restrict(rows, cuts.select("id", "digest"), "left_anti").select(
         "id", "text", F.lit(0).cast("long").alias("removed_words"), F.array().cast("array<long>").alias("first_ids")
     ).unionByName(touched)

@@ -37,7 +37,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def restrict(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Keep the rows whose key is among ``keys``, a table of one column, or with "left_anti" the others.
+    """Keep the rows whose key is among ``keys``, a table of the key's columns, or with "left_anti" the others.
 
     Few keys are broadcast, so that wide rows such as texts stay where they are.
     """

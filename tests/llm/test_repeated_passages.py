@@ -35,3 +35,14 @@ def test_equal_words_in_a_row_keep_their_first_run(spark):
     docs = spark.createDataFrame([(1, "a " * 100), (2, "a " * 100)], "doc_id long, text string")
     left = {r.id: len(r.text.split()) for r in remove_repeated_passages(docs).collect()}
     assert left == {1: 20, 2: 0}
+
+
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    shared = " ".join(f"s{i}" for i in range(60))
+    long = " ".join(f"l{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, shared), (2, f"{long} {shared}"), (2, "short text"), (2, long[:400])],
+                                 "doc_id long, text string")
+    left = [r.text for r in remove_repeated_passages(docs).collect()]
+    words = {w for text in left for w in text.split()}
+    assert len(left) == 4 and "short text" in left and shared in left
+    assert set(f"{long} {shared}".split()) <= words
