@@ -24,10 +24,12 @@ from parcelspark.llm.tables import with_column
 
 # Elements that don't end a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
-                   "s samp small span strike strong sub sup time tt u var wbr".split())
+                   "s samp small span strike strong sub sup time tt u var wbr object "
+                   "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover "
+                   "semantics annotation".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not text of the page.
-HIDDEN = frozenset("script style title template noscript textarea select iframe object svg math canvas audio video".split())
+HIDDEN = frozenset("script style title template textarea select iframe svg canvas audio video".split())
 # Elements whose content is not parsed for tags.
 RAW = frozenset("script style title textarea iframe".split())
 # An opening tag of the first ends an open element of the second.
@@ -45,7 +47,9 @@ HINTS = {
     "side": "sidebar side aside widget widgets related recommended more also popular trending share social tags meta",
 }
 _HINT = {word: hint for hint, words in HINTS.items() for word in words.split()}
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+[^>]*+)>?""", re.S)
+# A quote opens a value only after an equals sign; elsewhere it is a stray one.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)"""
+                    r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>?""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARK = re.compile(r'\bdata-mark="(\w+)"')  # a label, in training pages
