@@ -42,9 +42,26 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles, the one with the smallest id."""
-    copies = near_duplicates.jaccard_components(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return restrict(docs, copies, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    """Keep one document of each group that shares 80% of its five-word shingles, the one with the smallest id.
+
+    Where rows share an id, or have none, each text counts as a document of its
+    own. Texts without an id only stay if no other text of their group has one.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    ids = store(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "shared-ids")
+    if ids.isEmpty():
+        copies = near_duplicates.jaccard_components(docs).where("id <> component_id").select(F.col("id").alias("doc_id"))
+        return restrict(docs, copies, "left_anti").select(*columns)
+    alone = restrict(docs.where("doc_id is not null"), ids, "left_anti").select(*columns)
+    rest = restrict(docs, ids).select(*columns).union(docs.where("doc_id is null"))
+    rest = rest.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("id"))
+    keyed = alone.select("doc_id", F.col("doc_id").alias("id"), "text").union(rest.select("row.doc_id", "id", "row.text"))
+    groups = near_duplicates.jaccard_components(keyed, "id").select("id", "component_id").distinct()
+    groups = store(groups.join(keyed.select("id", "doc_id").distinct(), "id"), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id")).alias("first"))
+    copies = groups.join(first, "component_id").where("id <> first.id").select("id")
+    return (restrict(alone, copies.select(F.col("id").alias("doc_id")), "left_anti").select(*columns)
+            .union(restrict(rest, copies, "left_anti").select("row.*")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

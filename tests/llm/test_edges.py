@@ -49,3 +49,13 @@ def test_exact_copies_leave_one_row_of_each_text(spark):
         "doc_id long, text string")
     left = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
     assert sorted((r.doc_id or 0, r.text.lower()) for r in left) == [(0, "d"), (1, "a"), (2, "c"), (3, "b"), (4, "e")]
+
+
+def test_near_copies_are_told_apart_where_ids_are_shared_or_missing(spark):
+    # Texts made up for the test: near copies differ in their last word.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    docs = spark.createDataFrame(
+        [(1, a), (2, f"{a} x"), (2, b), (None, f"{b} x"), (None, c), (None, f"{c} x"), (3, f"{b} y"), (4, d)],
+        "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in left) == [(0, "c"), (1, "a"), (2, "b"), (4, "d")]
