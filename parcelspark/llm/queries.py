@@ -29,12 +29,15 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """
     pages = warc.mark_revisits(_table(spark, tables, "pages"))
     files = warc.write_archives(pages, warc.archive_folder(spark))
-    page = r"urn:page:(-?\d+)"
+
+    def page_id(uri: str) -> F.Column:  # null for a page without an id
+        return F.regexp_extract(uri, r"urn:page:(-?\d+)", 1).try_cast("long")
+
     records = warc.read_archives(files, columns=["type", "id", "refers_to", "digest", "length"])
     return records.select(
-        F.regexp_extract("id", page, 1).cast("long").alias("page_id"), F.col("length").alias("payload_bytes"),
+        page_id("id").alias("page_id"), F.col("length").alias("payload_bytes"),
         F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
-        F.regexp_extract("refers_to", page, 1).cast("long").alias("refers_to"))
+        page_id("refers_to").alias("refers_to"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,7 +16,8 @@ ODD = [(1, None, None, None, None, "x", 1), (2, "", "en", "a", 0, None, None), (
 def stored(request, spark, tmp_path):
     full = request.param == "odd"
     tables = {"documents": (ODD, DOCS), "labels": ([(4, 1), (6, 0), (5, None), (None, 1)], "doc_id long, quality int"),
-              "pages": ([(1, None, None), (2, "", ""), (3, "http://a.com/x", "<p>Unclosed <b>text"), (3, "http://a.com/x", "<p>Unclosed <b>text")],
+              "pages": ([(1, None, None), (2, "", ""), (3, "http://a.com/x", "<p>Unclosed <b>text"), (3, "http://a.com/x", "<p>Unclosed <b>text"),
+                         (None, "http://a.com/y", "<p>No id")],
                         "page_id long, url string, html string"),
               "embeddings": ([(0, None), (50, [1.0, None]), (1, [1.0, 2.0]), (100, [0.5]), (100, [0.5]), (2, [float("nan")])],
                              "vec_id long, embedding array<float>")}
@@ -26,9 +27,9 @@ def stored(request, spark, tmp_path):
 
 
 @pytest.mark.parametrize("name, rows", [
-    ("archived_pages", 4), ("near_duplicate_documents", 8), ("mixed_documents", 8), ("tokenized_documents", 8),
-    ("nearest_vectors", 1), ("page_texts", 4), ("unrepeated_documents", 8), ("duplicate_documents", 8),
-    ("judged_urls", 4), ("scored_documents", 8)])
+    ("archived_pages", 5), ("near_duplicate_documents", 8), ("mixed_documents", 8), ("tokenized_documents", 8),
+    ("nearest_vectors", 1), ("page_texts", 5), ("unrepeated_documents", 8), ("duplicate_documents", 8),
+    ("judged_urls", 5), ("scored_documents", 8)])
 def test_query(spark, stored, name, rows):
     tables, full = stored
     assert len(getattr(queries, name)(spark, tables).collect()) == (rows if full else 0)
