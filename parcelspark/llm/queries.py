@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.llm import (
-    byte_bpe, exact_duplicates, main_text, mixing, near_duplicates, quality, repeated_passages, top_k, url_filter, warc,
+    byte_bpe, exact_duplicates, main_text, mixing, near_duplicates, quality, repeated_passages, top_k, url_filter,
+    warc, whitening,
 )
+from parcelspark.llm.tables import store
 from parcelspark.llm.url_filter import Rule
 
 URL_RULES = [Rule("allow", "com", "/"), Rule("block", "example.com", "/en/"), Rule("allow", "www.example.com", "/en/"),
@@ -113,3 +115,17 @@ def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
     return quality.score_quality(docs, fit_document_quality(spark, tables)).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The first eight whitened components of every vector, with how well they describe and decorrelate all vectors."""
+    vectors = _table(spark, tables, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    found = store(whitening.whiten(vectors, model), "whitened")
+    explained = F.array(*(F.lit(float(v / model.trace) if model.trace else 0.0) for v in model.values[:8]))
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(whitening.identity_error(found)).alias("identity_error"))
