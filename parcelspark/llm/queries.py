@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelspark.llm import (
-    byte_bpe, exact_duplicates, main_text, mixing, near_duplicates, quality, repeated_passages, top_k, url_filter,
-    warc, whitening,
+    byte_bpe, exact_duplicates, main_text, mixing, near_duplicates, near_vectors, quality, repeated_passages, top_k,
+    url_filter, warc, whitening,
 )
 from parcelspark.llm.tables import store
 from parcelspark.llm.url_filter import Rule
@@ -129,3 +129,9 @@ def whitened_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
         explained[F.col("at")].alias("explained"), F.lit(whitening.identity_error(found)).alias("identity_error"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of vectors with a cosine of 0.9 or more; the smallest id of each stays."""
+    found = near_vectors.near_vectors(_table(spark, tables, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

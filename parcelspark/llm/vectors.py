@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def is_finite(vector: str) -> F.Column:
+    """Whether a vector is there and has only finite components; may be null where it isn't."""
+    return F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """(vec_id, vector) without vectors that are null or hold null or non-finite components."""
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector")).where(
-        F.col("vector").isNotNull() & finite)
+        is_finite("vector"))
 
 
 def vector_width(vectors: DataFrame) -> int:
