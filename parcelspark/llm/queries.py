@@ -62,7 +62,7 @@ def tokenized_documents(spark: SparkSession, tables: str, ranks: str | None = No
     """
     known = byte_bpe.load_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
     docs = _table(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = byte_bpe.encode(docs, known).select("doc_id", "ids")
+    encoded = byte_bpe.encode(docs, known).select("doc_id", "ids", "ends")
     return byte_bpe.decode(encoded, known).select(
         "doc_id", F.size("ids").alias("n_tokens").cast("long"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -47,9 +47,11 @@ def restrict(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a text column holds about ``most`` bytes in each piece, and one row at least."""
+    """Cut batches so that a text or list column holds about ``most`` bytes or entries in each piece, and one row at least."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        found = batch.column(column)
+        lengths = found.value_lengths() if pa.types.is_list(found.type) else pc.binary_length(found)
+        sizes = pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False)
         ends, at = np.cumsum(sizes, dtype=np.int64), 0
         while at < batch.num_rows:
             to = int(np.searchsorted(ends, ends[at] - sizes[at] + most, side="right"))
