@@ -56,27 +56,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), share:
 
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
              seed: int = 0, **how) -> DataFrame:
-    """The documents with ``_size``, ``_source_size``, ``_target`` and ``_copies``, how often each is taken.
+    """(row, size, source_size, target, copies) for every document: how often the mix takes it.
 
-    The size of a text is its number of words; null has none. A null source is a
-    source of its own. Reruns agree, and rows with the same id are taken equally
-    often. ``how`` is passed to ``source_targets``.
+    ``row`` is the document with all its columns. The size of a text is its number
+    of words; null has none. A null source is a source of its own. Reruns agree,
+    and rows with the same id are taken equally often. ``how`` is passed to
+    ``source_targets``.
     """
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    targets = checkpoint(source_targets(docs.select(F.col(source_col).alias("source"), size.alias("size")), **how))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.alias("size"))
+    targets = checkpoint(source_targets(rows.select("source", "size"), **how))
     if targets.count() <= BROADCAST_SOURCES:
         targets = F.broadcast(targets)
-    targets = targets.select(F.col("source").alias("_source"), F.col("source_size").alias("_source_size"),
-                             F.col("target").alias("_target"))
-    rate = F.when(F.col("_source_size") > 0, F.col("_target") / F.col("_source_size")).otherwise(0.0)
-    chance = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(2**53)) / F.lit(float(2**53))
-    return (docs.withColumn("_size", size)
-            .join(targets, F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source")
-            .withColumn("_copies", (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long"))))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    chance = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(2**53)) / F.lit(float(2**53))
+    return rows.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).select(
+        "row", "size", "source_size", "target", (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")).alias("copies"))
 
 
 def mix_sources(docs: DataFrame, **how) -> DataFrame:
     """The mixed documents: each comes as often as the plan takes it, with the columns it had."""
-    plan = plan_mix(docs, **how).where("_copies > 0")
-    return (plan.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+    plan = plan_mix(docs, **how).where("copies > 0")
+    return plan.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*")

@@ -51,8 +51,7 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 5, 2, 1, repeating."""
     plan = mixing.plan_mix(_table(spark, tables, "documents").select("doc_id", "source", "text"))
-    return plan.select("doc_id", F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
-                       F.col("_target").alias("target"), (F.col("_copies") * F.col("_size")).alias("taken"))
+    return plan.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def tokenized_documents(spark: SparkSession, tables: str, ranks: str | None = None) -> DataFrame:

@@ -3,9 +3,9 @@
 import pytest
 
 import corpus_pipeline
-from parcelspark.llm import queries
+from parcelspark.llm import mixing, quality, queries
 
-DOCS = "doc_id long, text string, lang string, source string, n_chars long, ids string, _size int"
+DOCS = "doc_id long, text string, lang string, source string, n_chars long, ids string, size int"
 # Rows made up for the test.
 ODD = [(1, None, None, None, None, "x", 1), (2, "", "en", "a", 0, None, None), (3, " \n\t", None, "a", 3, None, 2),
        (4, "one two", "en", None, 7, "y", 3), (4, "one two", "en", None, 7, "y", 3), (None, "one two", None, "b", 7, None, 4),
@@ -37,10 +37,23 @@ def test_query(spark, stored, name, rows):
 
 def test_stages_keep_the_columns(spark, stored):
     docs = spark.read.parquet(f"{stored[0]}/documents.parquet")
+    given = {tuple(r) for r in docs.collect()}
     for _, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, docs, stored[0])
         assert out.columns == docs.columns
-        out.collect()
+        assert {tuple(r) for r in out.collect()} <= given
+    encoded = corpus_pipeline.encode(spark, docs, stored[0]).collect()
+    assert sorted(r.n_tokens for r in encoded)[:3] == ([0, 0, 2] if given else [])
+
+
+def test_stages_leave_columns_with_their_own_names_alone(spark):
+    names = ["score", "_score", "size", "_size", "row", "target", "source_size", "copies", "name", "id", "key"]
+    docs = spark.createDataFrame([(i, f"text {i} of many words", "a", *[f"{n} {i}" for n in names]) for i in range(5)],
+                                 ["doc_id", "text", "source", *names])
+    model = quality.QualityModel(b"text of many words", b"spam and more of it", 0.0, 1.0)
+    given = {tuple(r) for r in docs.collect()}
+    assert {tuple(r) for r in mixing.mix_sources(docs).collect()} == given
+    assert {tuple(r) for r in quality.score_quality(docs, model, out_col="new").drop("new").collect()} == given
 
 
 def test_exact_copies_leave_one_row_of_each_text(spark):
