@@ -17,8 +17,9 @@ from parcelspark.llm.tables import restrict, store
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that the quality classifier doesn't take for bad text."""
-    scored = quality.score_quality(docs, queries.fit_document_quality(spark, tables), out_col="_score")
-    return scored.where("_score >= 0.5").select(*(F.col(f"`{c}`") for c in docs.columns))
+    score = "score" + "_" * max(map(len, docs.columns))  # no column has this name
+    scored = quality.score_quality(docs, queries.fit_document_quality(spark, tables), out_col=score)
+    return scored.where(F.col(score) >= 0.5).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -72,7 +73,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document; null counts as an empty text."""
     ranks = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], queries.RANKS))
-    return byte_bpe.encode(docs, ranks).withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
+    return byte_bpe.encode(docs, ranks).withColumn("n_tokens", F.size("ids").cast("long")).drop("text", "ends")
 
 
 STAGES = [
