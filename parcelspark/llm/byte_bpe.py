@@ -57,9 +57,9 @@ CONTINUES = {LETTER: {LETTERS: LETTERS, JOINING: LETTERS, TWO_LEFT: ONE_LEFT, ON
 NEXT = np.array([[CONTINUES.get(c, {}).get(s, OPENS.get(c, s)) for s in STATES] for c in range(10)], np.uint8)
 IS_OPENING = np.array([[s not in CONTINUES.get(c, {}) for s in STATES] for c in range(10)])
 
-BLOCK, WINDOW = 256, 1 << 19
+BLOCK, WINDOW = 256, 1 << 18
 SHORT_PIECE = 200
-CACHED = 64 << 20  # bytes, about, of merged pieces that a task remembers
+CACHED = 24 << 20  # bytes, about, of merged pieces that a task remembers
 
 
 def load_ranks(path: str) -> dict[bytes, int]:

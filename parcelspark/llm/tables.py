@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -14,7 +16,7 @@ from pyspark.sql import types as T
 
 from parcelspark.session import shared_dir
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 # Keys up to this number are broadcast (8 MB); more are joined by shuffle.
 BROADCAST_KEYS = 1_000_000
 
@@ -46,6 +48,14 @@ def restrict(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFr
     return rows.join(F.broadcast(keys) if few else keys, keys.columns, how)
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system: Python workers wait for their next task with all they ever took."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a text or list column holds about ``most`` bytes or entries in each piece, and one row at least."""
     for batch in batches:
@@ -58,6 +68,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, most: int = PIECE_BYT
             to = max(at + 1, to)
             yield batch.slice(at, to - at)
             at = to
+    _give_back_memory()
 
 
 def texts(batch: pa.RecordBatch, column: str) -> list[bytes]:
