@@ -15,8 +15,17 @@ from parcelspark.llm import byte_bpe, exact_duplicates, mixing, near_duplicates,
 from parcelspark.llm.tables import restrict, store
 
 
+BATCH_BYTES = "4m"
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Let texts pass to Python in batches of bounded size, whatever their length; this holds for the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the documents that the quality classifier doesn't take for bad text."""
+    _bound_batches(spark)
     score = "score" + "_" * max(map(len, docs.columns))  # no column has this name
     scored = quality.score_quality(docs, queries.fit_document_quality(spark, tables), out_col=score)
     return scored.where(F.col(score) >= 0.5).select(*(F.col(f"`{c}`") for c in docs.columns))
@@ -48,6 +57,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
     Where rows share an id, or have none, each text counts as a document of its
     own. Texts without an id only stay if no other text of their group has one.
     """
+    _bound_batches(spark)
     columns = [F.col(f"`{c}`") for c in docs.columns]
     ids = store(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "shared-ids")
     if ids.isEmpty():
@@ -72,6 +82,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document; null counts as an empty text."""
+    _bound_batches(spark)
     ranks = byte_bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], queries.RANKS))
     return byte_bpe.encode(docs, ranks).withColumn("n_tokens", F.size("ids").cast("long")).drop("text", "ends")
 
