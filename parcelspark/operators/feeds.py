@@ -40,11 +40,14 @@ def _field_or(m: Column, key: str, default: Column) -> Column:
     return F.when(F.map_contains_key(m, F.lit(key)), F.element_at(m, F.lit(key))).otherwise(default)
 
 
-def normalize_weather(payloads: DataFrame) -> DataFrame:
-    """One row per alert of each weather payload, tagged with the requested city and state."""
-    parsed = payloads.select("payload_id", "origin", "state",
+def normalize_weather(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per alert of each weather payload, tagged with the requested city and state.
+
+    ``keep`` names payload columns that the alerts keep.
+    """
+    parsed = payloads.select("payload_id", "origin", "state", *keep,
                              F.from_json("body", WEATHER_BODY)["alerts"].alias("alerts"))
-    ex = parsed.select("payload_id", "origin", "state", F.posexplode("alerts").alias("alert_index", "a"))
+    ex = parsed.select("payload_id", "origin", "state", *keep, F.posexplode("alerts").alias("alert_index", "a"))
     a = F.col("a")
     na = F.lit("N/A")
     start = _field_or(a, "start", F.lit("0"))
@@ -53,7 +56,7 @@ def normalize_weather(payloads: DataFrame) -> DataFrame:
         "payload_id", F.col("alert_index").cast("int"), F.col("origin").alias("city"), "state",
         _field_or(a, "event", na).alias("event"), _field_or(a, "severity", na).alias("severity"),
         _field_or(a, "description", na).alias("description"),
-        F.timestamp_seconds(_num(start)).alias("start_ts"), F.timestamp_seconds(_num(end)).alias("end_ts"))
+        F.timestamp_seconds(_num(start)).alias("start_ts"), F.timestamp_seconds(_num(end)).alias("end_ts"), *keep)
 
 
 def landing_counts(payloads: DataFrame, schema: str, field: str) -> DataFrame:
@@ -67,16 +70,19 @@ def landing_counts(payloads: DataFrame, schema: str, field: str) -> DataFrame:
                         F.count_if(F.coalesce(F.size(items) > 0, F.lit(False))).alias("with_items"))
 
 
-def normalize_news(payloads: DataFrame) -> DataFrame:
-    """One row per article of each news payload; the feed carries no score, so every article scores 1."""
-    parsed = payloads.select("payload_id", "origin", F.from_json("body", NEWS_BODY)["articles"].alias("arts"))
-    ex = parsed.select("payload_id", "origin", F.posexplode("arts").alias("article_index", "x"))
+def normalize_news(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per article of each news payload; the feed carries no score, so every article scores 1.
+
+    ``keep`` names payload columns that the articles keep.
+    """
+    parsed = payloads.select("payload_id", "origin", *keep, F.from_json("body", NEWS_BODY)["articles"].alias("arts"))
+    ex = parsed.select("payload_id", "origin", *keep, F.posexplode("arts").alias("article_index", "x"))
     x = F.col("x")
     return ex.select(
         "payload_id", F.col("article_index").cast("int"), x["title"].alias("title"),
         F.element_at(x["source"], F.lit("name")).alias("source"),
         x["publishedAt"].try_cast("timestamp").alias("published_at"), x["url"].alias("url"),
-        F.col("origin").alias("city"), F.lit(1).alias("score"))
+        F.col("origin").alias("city"), F.lit(1).alias("score"), *keep)
 
 
 def normalize_traffic(payloads: DataFrame, incident_ratio: float = 1.2) -> DataFrame:

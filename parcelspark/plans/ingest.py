@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.operators import enrich, purchases, shipments as ship
+from parcelspark.operators import enrich, placement, purchases, shipments as ship
 from parcelspark.session import shared_dir
 from parcelspark.sources import schemas
+from parcelspark.sources.ranges import read_csv, read_json_members
 from parcelspark.sources.tables import read_table, write_table
 
 LOADED_SHIPMENTS = (
@@ -77,6 +78,18 @@ def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return purchases.monthly_sales(_purchases(spark, root))
 
 
+def category_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly purchase spending per product category, with buyers and the category's share."""
+    raw = read_table(spark, root, "purchases_raw")
+    return purchases.category_sales_trend(purchases.clean_purchases(raw, keep=("survey_response_id",)))
+
+
+def facility_placement(spark: SparkSession, root: str) -> DataFrame:
+    """Every served city as the site of one more fulfilment centre, the best first by km saved."""
+    return placement.facility_placement(read_table(spark, root, "shipments"), read_table(spark, root, "facilities"),
+                                        read_table(spark, root, "cities"))
+
+
 def product_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Mean price and quantity per product code."""
     return purchases.product_profiles(_purchases(spark, root))
@@ -90,3 +103,30 @@ def top_products(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def revenue_weights(spark: SparkSession, root: str) -> DataFrame:
     """Top product codes and states by revenue, weighted within the top group."""
     return purchases.revenue_weights(_purchases(spark, root))
+
+
+def ingest_purchase_files(spark: SparkSession, files: str | list[str], out_dir: str | None = None) -> DataFrame:
+    """Purchase history from exported CSV files, cleaned and stored as the purchases table.
+
+    A file that is missing or can't be read is an error, and the stored table stays
+    as it was: it is replaced only once all files are read.
+    """
+    shared_dir(spark)
+    clean = purchases.clean_purchases(read_csv(spark, files, schemas.struct(schemas.PURCHASES_RAW).fieldNames())).checkpoint()
+    return spark.read.parquet(write_table(clean, _out(spark, out_dir, "purchases"))).select(*clean.columns)
+
+
+def ingest_route_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Route, package and travel-time documents from JSON files keyed by route id, stored as the documents table.
+
+    The files lie in ``<folder>/source=<source>/kind=<kind>/``, any number in each.
+    Bodies keep their text as written. Of several documents for one source, kind
+    and route id, the smallest by byte order is taken. Files that aren't one whole
+    JSON object give no rows and are listed in a table beside the documents.
+    """
+    members = read_json_members(spark, folder)
+    write_table(members.where("key is null").select("path"), _out(spark, out_dir, "route_documents_unreadable"))
+    place = [F.regexp_extract("path", f"/{part}=([^/]+)/", 1).alias(part) for part in ("source", "kind")]
+    found = (members.where("key is not null").select(*place, F.col("key").alias("route_id"), "value")
+             .groupBy("source", "kind", "route_id").agg(F.min("value").alias("body")))
+    return spark.read.parquet(write_table(found, _out(spark, out_dir, "route_documents"))).select(*found.columns)

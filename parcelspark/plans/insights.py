@@ -9,9 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parcelspark.operators import findings, profiling, rankings, trends
+from parcelspark.operators import cube, findings, profiling, rankings, trends
+from parcelspark.plans.ingest import _out
 from parcelspark.plans.service import scoped_shipments
+from parcelspark.sources.tables import read_table, write_table
 
 
 def on_time_trend(spark: SparkSession, root: str, n: int = 30, **scope) -> DataFrame:
@@ -99,3 +102,14 @@ def numeric_profile_approx(spark: SparkSession, root: str, by: str | None = None
 def scope_domain(spark: SparkSession, root: str, **scope) -> DataFrame:
     """Date range and sorted distinct cities of shipments."""
     return profiling.scope_domain(scoped_shipments(spark, root, **scope))
+
+
+def delivery_report_cube(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Daily totals per city, carrier and membership, stored by month.
+
+    Filters on ``month`` (the first day, null for orders without a date) skip whole
+    folders of the stored table; ``cube.cube_summary`` works reports out from its rows.
+    """
+    found = cube.delivery_cube(read_table(spark, root, "shipments"))
+    path = write_table(found.withColumn("month", F.trunc("order_date", "MM")), _out(spark, out_dir, "delivery_report_cube"), ["month"])
+    return spark.read.parquet(path).select(*found.columns)

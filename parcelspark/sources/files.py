@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from parcelspark.sources.ranges import read_csv, read_json_members
 from parcelspark.sources.schemas import struct
 
 # Columns read leniently from text: unparseable values become null instead of failing the read.
@@ -14,19 +15,15 @@ LENIENT_TIMESTAMP_COLUMNS = ("delivery_datetime", "pickup_datetime")
 
 
 def read_typed_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """A headered CSV read as text, then typed by name with try-casts (bad values become null).
+    """A headered CSV read as text, then typed by name with try-casts (bad values and empty fields become null).
 
-    Quoted fields may hold commas and doubled or escaped quotes.
+    Quoted fields may hold commas, line breaks and doubled quotes.
     """
     schema = struct(ddl)
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-           .csv(path))
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"{path} is missing required columns: {', '.join(missing)}")
+    raw = read_csv(spark, path, schema.fieldNames())
     cols = []
     for f in schema.fields:
-        c = F.col(f"`{f.name}`")
+        c = F.nullif(F.col(f"`{f.name}`"), F.lit(""))
         if f.dataType.simpleString() == "date":
             cols.append(F.try_to_date(c).alias(f.name) if hasattr(F, "try_to_date") else c.try_cast("date").alias(f.name))
         elif f.dataType.simpleString() == "timestamp":
@@ -63,13 +60,10 @@ def write_csv_by(df: DataFrame, path: str, column: str) -> str:
 def read_keyed_json(spark: SparkSession, path: str) -> DataFrame:
     """Files that each hold one JSON object keyed by route id, as (route_id, body) rows.
 
-    Each file is one string in one task, so a large input should come as many
-    files (or as JSON Lines); an empty or malformed file gives no rows.
+    Bodies keep their text as written; an empty or malformed file gives no rows.
     """
-    text = spark.read.option("wholetext", True).text(path)
-    m = F.from_json(F.col("value"), "map<string,string>")
-    return (text.select(F.explode(m).alias("route_id", "body"))
-            .repartition(F.col("route_id")))
+    members = read_json_members(spark, path).where("key is not null")
+    return members.select(F.col("key").alias("route_id"), F.col("value").alias("body"))
 
 
 def read_route_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
