@@ -85,12 +85,36 @@ def normalize_news(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         F.col("origin").alias("city"), F.lit(1).alias("score"), *keep)
 
 
+def _first_leg(b: Column) -> Column:
+    return F.get(F.get(b["routes"], 0)["legs"], 0)
+
+
+def _has_lane(b: Column) -> Column:
+    return (b["status"] == "OK") & _first_leg(b).isNotNull()
+
+
+def payload_items() -> Column:
+    """How many rows a payload yields in its feed's table."""
+    def parsed(schema: str) -> Column:
+        return F.from_json("body", schema)
+
+    found = (F.when(F.col("feed") == "weather", F.size(parsed(WEATHER_BODY)["alerts"]))
+             .when(F.col("feed") == "news", F.size(parsed(NEWS_BODY)["articles"]))
+             .when(F.col("feed") == "traffic", _has_lane(parsed(TRAFFIC_BODY)).cast("int"))
+             .when(F.col("feed") == "route_quote", (F.size(parsed(QUOTE_BODY)["routes"]) > 0).cast("int")))
+    return F.greatest(F.coalesce(found, F.lit(0)), F.lit(0))
+
+
+def payload_status(items: str) -> Column:
+    """'rejected' for a body that isn't a JSON object, else 'landed' with rows and 'empty' without."""
+    return F.when(F.from_json("body", "map<string,string>").isNull(), "rejected").when(F.col(items) > 0, "landed").otherwise("empty")
+
+
 def normalize_traffic(payloads: DataFrame, incident_ratio: float = 1.2) -> DataFrame:
     """One lane row per OK traffic payload, read from the first leg of the first route."""
     b = F.from_json("body", TRAFFIC_BODY)
     parsed = payloads.select("payload_id", "origin", "destination", "fetched_at", b.alias("b"))
-    leg = F.get(F.get(F.col("b.routes"), 0)["legs"], 0)
-    kept = parsed.where((F.col("b.status") == "OK") & leg.isNotNull()).withColumn("leg", leg)
+    kept = parsed.where(_has_lane(F.col("b"))).withColumn("leg", _first_leg(F.col("b")))
     base = _num(F.col("leg.duration.value"))
     in_traffic = _num(F.col("leg.duration_in_traffic.value"))
     dur = F.coalesce(in_traffic, base)
