@@ -70,9 +70,10 @@ def screen(groups: DataFrame, filters: DataFrame, buckets: int) -> DataFrame:
 def merge_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
     """The next snapshot: (digest, keep_id, copies) of all texts in the old one and in a batch's groups.
 
-    Either may be empty.
+    Either may be empty. There are enough buckets for the larger of both.
     """
-    buckets = 1 + snapshot.count() // BUCKET
+    batch = store(batch, "batch")
+    buckets = 1 + max(snapshot.count(), batch.count()) // BUCKET
     screened = store(screen(batch, bucket_filters(snapshot, buckets), buckets), "screened")
     seen = screened.where("known").select("digest", F.col("keep_id").alias("new_id"), F.col("copies").alias("more"))
     old = snapshot.join(seen, "digest", "left").select(

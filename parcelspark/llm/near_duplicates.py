@@ -170,12 +170,13 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     others = narrow.select("id").join(members.select(F.col("group").alias("id")).distinct(), "id", "left_anti")
     heads = restrict(sets.where("n > 0 and id is not null"), others, "left_anti").select("id", "n", "prefix")
     entries = heads.select("id", "n", F.posexplode("prefix").alias("at", "shingle"))
-    repeated = entries.groupBy("shingle").count().where("count > 1").select("shingle")
+    # What is found for each key is stored before the join, so that adaptive execution can split a frequent key's rows.
+    repeated = store(entries.groupBy("shingle").count().where("count > 1").select("shingle"), "repeated")
     entries = store(entries.join(repeated, "shingle", "left_semi"), "entries")
 
     # One pair for each group and shingle: with the group that has the fewest rarer shingles before it.
-    central = (entries.groupBy("shingle").agg(F.min(F.struct("at", "n", "id")).alias("p"))
-               .select("shingle", F.col("p.at").alias("at"), F.col("p.n").alias("n"), F.col("p.id").alias("id")))
+    central = store(entries.groupBy("shingle").agg(F.min(F.struct("at", "n", "id")).alias("p"))
+                    .select("shingle", F.col("p.at").alias("at"), F.col("p.n").alias("n"), F.col("p.id").alias("id")), "central")
     listed = store(
         entries.alias("x").join(central.alias("c"), "shingle")
         .select("shingle", "x.id", "x.n", "x.at", F.col("c.id").alias("centre"),
@@ -190,7 +191,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Groups that the first links left apart under a shingle: all their pairs, without those already joined.
     placed = members.join(parts, F.col("id") == F.col("node"), "left").select(
         "group", "id", F.coalesce("component", "id").alias("part"))
-    apart = placed.groupBy("group").agg(F.min("part").alias("part"), F.max("part").alias("last"))
+    apart = store(placed.groupBy("group").agg(F.min("part").alias("part"), F.max("part").alias("last")), "apart")
     spots = (listed.join(apart, F.col("id") == F.col("group"))
              .select("shingle", "id", "n", "at", "centre", "part", (F.col("part") != F.col("last")).alias("split")))
     centres = apart.select(F.col("group").alias("centre"), F.col("part").alias("centre_part"))

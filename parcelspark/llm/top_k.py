@@ -91,7 +91,8 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 5, id_col: str = "vec
     vectors count as filled up with zeros. Of rows with one id, the one with the
     smallest vector counts. Scores beyond a long's range are held to it.
 
-    Every block of queries meets every block of candidates, once.
+    Every block of queries meets every block of candidates, once. Queries are the
+    smaller side, so their blocks are the ones that are copied.
     """
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -100,8 +101,8 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 5, id_col: str = "vec
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     asked = _blocks(rows.where(is_query), QUERIES, "q")
     given = _blocks(rows, CANDIDATES, "c")
-    numbers = asked.agg(F.max("q")).first()[0]
-    pairs = given.withColumn("q", F.explode(F.sequence(F.lit(0), F.lit(numbers if numbers is not None else 0))))
+    numbers = given.agg(F.max("c")).first()[0]
+    pairs = asked.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(numbers if numbers is not None else 0))))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
@@ -112,6 +113,6 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 5, id_col: str = "vec
                     ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.join(asked, "q").select("q_rows", "c_rows").mapInArrow(run, _FOUND)
+    return (pairs.join(given, "c").select("q_rows", "c_rows").mapInArrow(run, _FOUND)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.llm.tables import pieces, texts
+from parcelspark.llm.tables import pieces, store, texts
 from parcelspark.session import shared_dir
 
 MAGIC = b"\x1f\x8b\x08"
@@ -62,9 +62,10 @@ def mark_revisits(pages: DataFrame, least: int = 1000) -> DataFrame:
     Payloads of fewer than ``least`` bytes refer to nothing. Only digests are
     grouped; the payloads are joined by page.
     """
-    found = pages.select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"),
+    found = pages.select("page_id", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"),
                          F.octet_length("html").alias("length")).where(F.col("length") >= least)
-    last = found.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
+    last = store(found.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
+                 .where("n > 1").drop("n"), "repeated-payloads")
     marked = found.join(last, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
     return pages.join(marked, "page_id", "left")
 
