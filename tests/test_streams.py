@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from parcelspark.model import requests as req, split as splitting, train
 from parcelspark.operators import metrics
 from parcelspark.plans import requests as request_jobs
-from parcelspark.streaming import requests as request_stream, scorecard
+from parcelspark.streaming import landing, requests as request_stream, scorecard
+from parcelspark.streaming.progress import version_dir
 from tests.test_model import _synthetic_features
 
 
@@ -63,3 +64,31 @@ def test_request_stream_restart_equals_batch(spark, sf001, tmp_path):
     assert sorted(got.collect(), key=lambda r: r.request_id) == sorted(batch.collect(), key=lambda r: r.request_id)
     over = got.where(F.col("overridden")).collect()
     assert all(r.predicted_delivery_status == "Late" and r.predicted_delay_probability == 1.0 for r in over)
+
+
+def test_landing_stream_restart_equals_whole_table(spark, sf001, tmp_path):
+    table = spark.read.parquet(os.path.join(sf001, "feed_payloads.parquet"))
+    pdf = pd.read_parquet(os.path.join(sf001, "feed_payloads.parquet"))
+    src, base, n = str(tmp_path / "in"), str(tmp_path / "out"), len(pdf)
+    _drop_files(pdf, src, [slice(0, n // 2)])
+    landing.start(spark, src, f"{base}/tables", f"{base}/ckpt").awaitTermination()
+    _drop_files(pd.concat([pdf.iloc[n // 2:], pdf.iloc[:20]]), src, [slice(0, n)], start=1)  # copies arrive again later
+    for _ in range(2):
+        landing.start(spark, src, f"{base}/tables", f"{base}/ckpt").awaitTermination()
+    want = landing.landed_tables(table.dropDuplicates(["payload_id"]))
+    for name, rows in want.items():
+        found = landing.read_landed(spark, f"{base}/tables", name).select(*rows.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, rows.collect())), name
+    log = landing.read_landed(spark, f"{base}/tables", "payloads")
+    assert log.count() == pdf["payload_id"].nunique() and {r[0] for r in log.select("status").distinct().collect()} == {"landed", "empty", "rejected"}
+    assert log.agg(F.sum("items")).first()[0] == sum(want[t].count() for t in ("weather_alerts", "news_alerts", "traffic_lanes", "route_quotes"))
+
+
+def test_a_replaced_table_is_read_afresh(spark, tmp_path):
+    table, base = str(tmp_path / "t"), str(tmp_path / "state")
+    spark.range(3).write.parquet(table)
+    first = version_dir(spark, base, table)
+    spark.range(3).write.mode("append").parquet(table)
+    assert version_dir(spark, base, table) == version_dir(spark, base, table) == first
+    spark.range(6).write.mode("overwrite").parquet(table)
+    assert version_dir(spark, base, table) != first
