@@ -38,7 +38,7 @@ CLOSES = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th"
 HINTS = {
     "advert": "ad ads adv advert advertisement advertising promo promoted promotion sponsor sponsored banner",
     "article": "article post entry story content main body text prose blog",
-    "comment": "comment comments respond response responses reply replies discussion disqus review reviews",
+    "comment": "comment comments commentlist commentary respond response responses reply replies discussion disqus review reviews",
     "footer": "footer foot bottom copyright colophon legal",
     "form": "form newsletter subscribe subscription signup login search",
     "header": "header masthead top logo brand",
@@ -97,7 +97,7 @@ def blocks(page: str) -> list[Block]:
 
     def flush() -> None:
         nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
+        text = " ".join("".join(parts).split())
         if text:
             out.append(Block(text, (*_listed(under[1], under[0]), *_text_features(text, linked))))
         parts.clear()
@@ -105,6 +105,7 @@ def blocks(page: str) -> list[Block]:
 
     def add(text: str) -> None:
         nonlocal under, linked
+        text = html.unescape(text)  # before it is joined: a reference doesn't go on behind a tag
         if text and not hidden:
             if not parts:
                 under = next((x for x in reversed(stack) if x[0] not in INLINE), stack[0])[0], stack[-1][1]
@@ -237,7 +238,11 @@ def main_text(page: str, model: BlockModel) -> str:
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "text",
                       model: BlockModel | None = None) -> DataFrame:
-    """Add each page's main text; null and empty pages have an empty one."""
+    """Add each page's main text; null and empty pages have an empty one.
+
+    Pages of any length are read whole. Repeated rows get equal texts. A column that
+    already has the new name is replaced.
+    """
     model = model or default_model()
 
     def run(batch: pa.RecordBatch) -> pa.Array:

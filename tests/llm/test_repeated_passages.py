@@ -46,3 +46,21 @@ def test_texts_that_share_an_id_are_cut_apart(spark):
     words = {w for text in left for w in text.split()}
     assert len(left) == 4 and "short text" in left and shared in left
     assert set(f"{long} {shared}".split()) <= words
+
+
+def test_only_words_of_repeated_passages_go(spark):
+    """An earlier document has every word that is cut, and most of each repeated passage goes."""
+    rng = random.Random(5)
+    shared = [" ".join(f"p{k}_{i}" for i in range(70)) + "." for k in range(4)]
+    docs = []
+    for i in range(40):
+        own = [" ".join(f"d{i}_{j}_{w}" for w in range(rng.randrange(3, 30))) + "." for j in range(6)]
+        docs.append((i, " ".join(rng.sample([*own, *rng.sample(shared, rng.randrange(3))], k=len(own)))))
+    found = {r.id: r for r in remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i, text in docs:
+        left = found[i].text.split()
+        assert [w for w in left if w.startswith("d")] == [w for w in text.split() if w.startswith("d")]
+        earlier = {w for j, other in docs if j < i for w in other.split()}
+        gone = set(text.split()) - set(left)
+        repeated = {w for w in text.split() if w.startswith("p") and w in earlier}
+        assert gone <= repeated and len(gone) >= 0.8 * len(repeated)
