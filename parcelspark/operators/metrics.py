@@ -332,3 +332,20 @@ def dedupe_routes(route_ops: DataFrame, order_by: list[str] | None = None) -> Da
     best = route_ops.groupBy("route_id").agg(F.min(F.struct(*fields)).alias("_b"))
     names = order_by + rest
     return best.select(*[F.col(f"_b._v{names.index(c)}").alias(c) for c in cols])
+
+
+def station_route_history(route_ops: DataFrame) -> DataFrame:
+    """Routes, deliveries per hour and km per delivery of each station and month, and the change from its month before.
+
+    Routes count once, and those without a date are left out. The month before is
+    the station's latest earlier one with routes.
+    """
+    km, hours, n = F.col("actual_route_distance_km"), F.col("actual_route_duration_hours"), F.col("num_deliveries")
+    months = dedupe_routes(route_ops).where(F.col("order_date").isNotNull()).groupBy(
+        "station_code", F.trunc("order_date", "MM").alias("month")).agg(
+        rows().alias("routes"),
+        F.try_divide(F.sum(F.when(hours.isNotNull(), n)), F.sum(hours)).alias("deliveries_per_hour"),
+        F.try_divide(F.sum(km), F.sum(F.when(km.isNotNull(), n))).alias("km_per_delivery"))
+    before = F.lag("deliveries_per_hour").over(Window.partitionBy("station_code").orderBy("month"))
+    change = 100 * (F.try_divide(F.col("deliveries_per_hour"), before) - 1)
+    return months.withColumn("change_pct", change)

@@ -6,10 +6,11 @@ bounded top-k (TakeOrderedAndProject) and ranked among themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelspark.functions.columns import count_on_time, delivery_days, is_late, pct_r2, rows
+from parcelspark.session import shared_dir
 
 
 def rank_top(df: DataFrame, k: int, order: list) -> DataFrame:
@@ -53,3 +54,20 @@ def value_frequencies(df: DataFrame, column: str = "destination_city", k: int =
     top = rank_top(g, k, [F.col("count").desc(), F.col("value")])
     return (top.crossJoin(F.broadcast(total))
             .select("rank", "value", "count", (F.col("count") / F.col("_total")).alias("share")))
+
+
+def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
+    """Add ``name``, the place of each row in a sorted table, from 1.
+
+    The table is sorted in ranges, one for each task, and only their sizes are added
+    up, so no task sees all rows.
+    """
+    shared_dir(df.sparkSession)
+    parts = df.orderBy(*order).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_row", 33)
+    starts, before = [], 0
+    for number, n in sorted(tuple(r) for r in parts.groupBy(part).count().collect()):
+        starts += [F.lit(number), F.lit(before)]
+        before += n
+    start = F.create_map(*starts)[part] if starts else F.lit(0)
+    return parts.withColumn(name, (start + F.col("_row").bitwiseAND(2**33 - 1) + 1).cast("long")).drop("_row")

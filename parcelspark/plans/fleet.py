@@ -35,3 +35,8 @@ def route_histograms(spark: SparkSession, root: str, max_bins: int = 15) -> Data
 def dedupe_routes(spark: SparkSession, root: str, order_by: list[str] | None = None) -> DataFrame:
     """One row per route id, the first by ``order_by`` (default all columns)."""
     return metrics.dedupe_routes(_routes(spark, root), order_by)
+
+
+def station_route_history(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly route performance per station, with the change from its month before."""
+    return metrics.station_route_history(_routes(spark, root))

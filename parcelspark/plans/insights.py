@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelspark.operators import cube, findings, profiling, rankings, trends
+from parcelspark.operators import cube, customers, delays, findings, profiling, rankings, trends
 from parcelspark.plans.ingest import _out
 from parcelspark.plans.service import scoped_shipments
-from parcelspark.sources.tables import read_table, write_table
+from parcelspark.sources.tables import read_optional_table, read_table, write_table
 
 
 def on_time_trend(spark: SparkSession, root: str, n: int = 30, **scope) -> DataFrame:
@@ -113,3 +113,13 @@ def delivery_report_cube(spark: SparkSession, root: str, out_dir: str | None = N
     found = cube.delivery_cube(read_table(spark, root, "shipments"))
     path = write_table(found.withColumn("month", F.trunc("order_date", "MM")), _out(spark, out_dir, "delivery_report_cube"), ["month"])
     return spark.read.parquet(path).select(*found.columns)
+
+
+def late_customer_priority(spark: SparkSession, root: str) -> DataFrame:
+    """All customers with late orders, those first to whom service staff should turn first."""
+    return customers.late_customer_priority(read_table(spark, root, "shipments"))
+
+
+def weather_delay_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How many more orders arrive late, per city and kind of weather alert."""
+    return delays.weather_delay_impact(read_table(spark, root, "shipments"), read_optional_table(spark, root, "weather_alerts"))
