@@ -29,7 +29,7 @@ def stored(request, spark, tmp_path):
 @pytest.mark.parametrize("name, rows", [
     ("archived_pages", 5), ("near_duplicate_documents", 8), ("mixed_documents", 8), ("tokenized_documents", 8),
     ("nearest_vectors", 1), ("page_texts", 5), ("unrepeated_documents", 8), ("duplicate_documents", 8),
-    ("judged_urls", 5), ("scored_documents", 8)])
+    ("judged_urls", 5), ("scored_documents", 8), ("near_duplicate_vectors", 6), ("whitened_vectors", 3)])
 def test_query(spark, stored, name, rows):
     tables, full = stored
     assert len(getattr(queries, name)(spark, tables).collect()) == (rows if full else 0)
