@@ -121,14 +121,16 @@ def read_csv(spark: SparkSession, path: str | list[str], columns: list[str], spl
     backslashes mean nothing. Records come in any order.
     """
     ranges, tasks = _ranges(spark, path, split)
+    lacking = _scan(ranges.where("start = 0"), lambda file, row: pa.RecordBatch.from_pylist(
+        [{"path": row["path"], "missing": ", ".join(c for c in columns if c not in _header(file))}]), "path string, missing string")
+    if wrong := lacking.where("missing <> ''").first():
+        raise ValueError(f"{wrong.path} is missing required columns: {wrong.missing}")
     counted = _scan(ranges, lambda file, row: pa.RecordBatch.from_pylist(
         [row | {"quotes": _read(file, row["start"], row["end"]).count(b'"')}]), f"{_RANGE}, quotes long")
     placed = counted.select("path", "size", "start", "end", (_before("quotes") % 2 == 1).alias("inside"))
 
     def read(file: pa.NativeFile, row: dict) -> pa.RecordBatch:
         names = _header(file)
-        if missing := [c for c in columns if c not in names]:
-            raise ValueError(f"{row['path']} is missing required columns: {', '.join(missing)}")
         schema = pa.schema([(c, pa.string()) for c in columns])
         if not (text := _records(file, row)):
             return pa.RecordBatch.from_pylist([], schema)
