@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 QUERIES, CANDIDATES, STEP = 512, 8192, 16
+GROUP = 16  # most candidate blocks that one task holds at a time
 EXACT = 2.0**53  # up to here, sums of whole numbers are exact in a double
 _FOUND = "query_id long, vec_id long, score long"
 
 
-def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Put rows (vec_id, vector) into blocks of about ``size``, as one row each with ids and vectors."""
-    count = max(1, -(-vectors.count() // size))
+def _blocks(vectors: DataFrame, count: int, name: str) -> DataFrame:
+    """Put rows (vec_id, vector) into ``count`` blocks, as one row each with ids and vectors."""
     return (vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int"))
             .groupBy(name).agg(F.collect_list(F.struct("vec_id", "vector")).alias(f"{name}_rows")))
 
@@ -92,17 +92,20 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 5, id_col: str = "vec
     smallest vector counts. Scores beyond a long's range are held to it.
 
     Every block of queries meets every block of candidates, once. Queries are the
-    smaller side, so their blocks are the ones that are copied.
+    smaller side, so their blocks are copied, once for each group of candidate
+    blocks. They meet in a merge join: the planner doesn't foresee the copies, and
+    would take them for small enough to broadcast through the driver.
     """
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
             .where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).where(usable)
             .groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    asked = _blocks(rows.where(is_query), QUERIES, "q")
-    given = _blocks(rows, CANDIDATES, "c")
-    numbers = given.agg(F.max("c")).first()[0]
-    pairs = asked.withColumn("c", F.explode(F.sequence(F.lit(0), F.lit(numbers if numbers is not None else 0))))
+    width, n, n_asked = rows.agg(F.max(F.size("vector")), F.count(F.lit(1)), F.count_if(is_query)).first()
+    width, blocks = width or 0, max(1, -(-n // CANDIDATES))
+    groups = min(blocks, max(2 * vectors.sparkSession.sparkContext.defaultParallelism, -(-blocks // GROUP)))
+    asked = _blocks(rows.where(is_query), max(1, -(-n_asked // QUERIES)), "q").withColumn(
+        "group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    given = _blocks(rows, blocks, "c").withColumn("group", F.col("c") % groups)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         for batch in batches:
@@ -113,6 +116,6 @@ def top_k(vectors: DataFrame, is_query: F.Column, k: int = 5, id_col: str = "vec
                     ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (pairs.join(given, "c").select("q_rows", "c_rows").mapInArrow(run, _FOUND)
+    return (asked.hint("merge").join(given, "group").select("q_rows", "c_rows").mapInArrow(run, _FOUND)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
