@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +79,17 @@ def test_reports_from_daily_totals(spark, sf001, scope):
     want = part.agg(F.count("*"), 100 * F.avg((F.coalesce(F.col("delivery_status"), F.lit("")) == "On-Time").cast("int")),
                     F.avg("delivery_cost"), F.avg(F.datediff("actual_delivery_date", "order_date"))).first()
     assert tuple(got) == pytest.approx(tuple(want)) and got.orders > 0
+
+
+def test_months_are_tested_at_the_same_time(spark, tmp_path, monkeypatch):
+    orders = spark.createDataFrame([(dt.date(2024, m, 1), m) for m in (1, 2, 3)], "order_month_start date, n int")
+    both = threading.Barrier(2, timeout=60)
+
+    def candidates(earlier, later, forest_depth):
+        both.wait()
+        return [("model", earlier.count(), later.count(), 0, None)]
+
+    monkeypatch.setattr(history, "dated_features", lambda spark, root: orders)
+    monkeypatch.setattr(history.train, "test_candidates", candidates)
+    found = history.backtest_delivery_model(spark, "unused", str(tmp_path)).collect()
+    assert sorted((r.test_month.month, r.train_rows, r.test_rows) for r in found) == [(2, 1, 1), (3, 2, 1)]
